@@ -44,3 +44,22 @@ def is_action(endpoint="endpoint") -> Column:
 def list_len(v: Column, path: str = "$.result") -> Column:
     """Length of a JSON list at ``path``, else null."""
     return F.size(vget(v, path, "array<variant>"))
+
+
+def first_by(df, keys: list[str], order: list[Column], payload: dict[str, Column]):
+    """Per ``keys``, the payload of the row smallest in ``order``.
+
+    Written as ``min`` over a struct led by the ordering keys: a declarative
+    aggregate that Spark combines map-side before the shuffle, so even a key
+    holding a large share of all rows reaches the exchange as one row per task."""
+    st = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
+                  *[c.alias(n) for n, c in payload.items()])
+    return (df.groupBy(*keys).agg(F.min(st).alias("_m"))
+            .select(*keys, *[F.col("_m")[n].alias(n) for n in payload]))
+
+
+def model_content(body="body") -> Column:
+    """First choice's message content of a model answer, NUL characters removed."""
+    v = parsed(body)
+    content = vget(v, "$.choices[0].message.content", "string")
+    return F.replace(content, F.lit("\u0000"), F.lit(""))

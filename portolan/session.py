@@ -55,3 +55,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` inside the shared folder."""
     path = os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system (any Hadoop scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
