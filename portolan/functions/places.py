@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from portolan.functions import vocab
-from portolan.functions.urls import is_blank
+from portolan.functions.urls import is_blank, trim_ws
 
 
 def _c(c) -> Column:
@@ -67,9 +67,10 @@ def place_from_host(host) -> Column:
 
 
 def normalize_region(c) -> Column:
-    """An allowed region is kept; else the first ordered substring hit of the
-    lower-cased text; else (and for blank) ``Global / Uncertain``."""
-    c = _c(c)
+    """An allowed region (after trimming) is kept; else the first ordered
+    substring hit of the lower-cased text; else (and for blank)
+    ``Global / Uncertain``."""
+    c = trim_ws(_c(c))
     low = F.lower(c)
     expr = F.when(c.isin(*vocab.REGIONS), c)
     for sub, region in vocab.REGION_SUBSTRINGS:

@@ -14,7 +14,13 @@ from pyspark.sql import types as T
 from portolan.session import path_exists
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
-               "encoding": "UTF-8", "mode": "PERMISSIVE"}
+               "encoding": "UTF-8", "mode": "PERMISSIVE",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+WRITE_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class StageError(ValueError):
@@ -85,8 +91,7 @@ def write_stage_csv(df: DataFrame, path: str, columns: list[str], order_by: str
     if df.select(columns[0]).limit(1).count() == 0:
         return False
     (df.select(*columns).orderBy(order_by).coalesce(1)
-     .write.mode("overwrite").options(header="true", escape='"', quote='"', quoteAll="false",
-                                      emptyValue="", encoding="UTF-8")
+     .write.mode("overwrite").options(**WRITE_OPTIONS)
      .csv(path))
     return True
 
