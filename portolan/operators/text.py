@@ -192,15 +192,18 @@ def resolve_site_titles(seeds: DataFrame, responses: DataFrame, translations: Da
     j = (seeds.join(titles, "ord", "left")
          .join(att.select("ord", "translated"), "ord", "left"))
     raw = trim_ws(F.col("title"))
-    shown = F.coalesce(F.col("translated"), raw)
-    final = F.when(F.col("translated").isNotNull(),
-                   F.concat(F.col("translated"), F.lit(" ("), raw, F.lit(")"))).otherwise(raw)
     key = site_key("url")
-    bare = F.regexp_replace(F.regexp_replace(key, r"^https?://", ""), "/+$", "")
-    good = raw.isNotNull() & (raw != "") & ~T.is_default_title(shown)
-    title = F.when(key == "", F.lit("")).when(good, final).otherwise(bare)
-    name = F.when(key == "", F.lit("")).otherwise(F.coalesce(T.slugify(title), T.slugify(bare)))
-    return j.select("ord", "url", title.alias("title"), name.alias("name"))
+    bare = F.regexp_replace(F.regexp_replace(F.col("_key"), r"^https?://", ""), "/+$", "")
+    staged = j.select("ord", "url", key.alias("_key"), raw.alias("_raw"), F.col("translated"))
+    shown = F.coalesce(F.col("translated"), F.col("_raw"))
+    final = F.when(F.col("translated").isNotNull(),
+                   F.concat(F.col("translated"), F.lit(" ("), F.col("_raw"), F.lit(")"))).otherwise(F.col("_raw"))
+    good = F.col("_raw").isNotNull() & (F.col("_raw") != "") & ~T.is_default_title(shown)
+    title = F.when(F.col("_key") == "", F.lit("")).when(good, final).otherwise(bare)
+    titled = staged.select("ord", "url", "_key", title.alias("title"), bare.alias("_bare"))
+    name = F.when(F.col("_key") == "", F.lit("")).otherwise(
+        F.coalesce(T.slugify(F.col("title")), T.slugify(F.col("_bare"))))
+    return titled.select("ord", "url", "title", name.alias("name"))
 
 
 def resolve_descriptions(seeds: DataFrame, responses: DataFrame, translations: DataFrame) -> DataFrame:
