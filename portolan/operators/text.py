@@ -182,13 +182,15 @@ def attach_translations(titles: DataFrame, about: DataFrame, translations: DataF
     return _join_answers(rows, translations)
 
 
-def resolve_site_titles(seeds: DataFrame, responses: DataFrame, translations: DataFrame) -> DataFrame:
+def resolve_site_titles(seeds: DataFrame, responses: DataFrame, translations: DataFrame,
+                        titles: DataFrame | None = None, model: DataFrame | None = None) -> DataFrame:
     """Readable English title and URL-friendly name per seed portal.
 
     A translated title reads ``English (original)``; a missing or placeholder
     title falls back to the address without scheme or trailing slashes."""
-    titles = extract_page_titles(seeds, responses)
-    att = _join_answers(_title_rows(titles, language.train(translations)), translations)
+    titles = titles if titles is not None else extract_page_titles(seeds, responses)
+    model = model if model is not None else language.train(translations)
+    att = _join_answers(_title_rows(titles, model), translations)
     j = (seeds.join(titles, "ord", "left")
          .join(att.select("ord", "translated"), "ord", "left"))
     raw = trim_ws(F.col("title"))
@@ -206,13 +208,15 @@ def resolve_site_titles(seeds: DataFrame, responses: DataFrame, translations: Da
     return titled.select("ord", "url", "title", name.alias("name"))
 
 
-def resolve_descriptions(seeds: DataFrame, responses: DataFrame, translations: DataFrame) -> DataFrame:
+def resolve_descriptions(seeds: DataFrame, responses: DataFrame, translations: DataFrame,
+                         about: DataFrame | None = None, model: DataFrame | None = None) -> DataFrame:
     """Detailed description per seed: about text over 100 characters, translated
     when the detector is sure it is not English, laid out bilingually, and
     dropped when it is stock software text."""
-    about = extract_about_text(seeds, responses)
+    about = about if about is not None else extract_about_text(seeds, responses)
+    model = model if model is not None else language.train(translations)
     long_about = about.where(F.length("about_text") > 100)
-    att = _join_answers(_description_rows(long_about, language.train(translations)), translations)
+    att = _join_answers(_description_rows(long_about, model), translations)
     j = seeds.join(about, "ord", "left").join(
         att.select("ord", "translated", "source_lang"), "ord", "left")
     text = F.col("about_text")

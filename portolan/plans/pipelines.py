@@ -20,6 +20,7 @@ from portolan.operators import collect as X
 from portolan.operators import discover as D
 from portolan.operators import geo as G
 from portolan.operators import history as H
+from portolan.operators import language as L
 from portolan.operators import text as TX
 from portolan.session import path_exists, run_dir
 from portolan.sources.stage import stamp_snapshot
@@ -107,21 +108,33 @@ ENRICHED_COLUMNS = ["tstamp", "ord", "url", "title", "name", "ckan_version", "de
 
 
 def enrich_sites(seeds: DataFrame, responses: DataFrame, translations: DataFrame,
-                 run_time: str) -> DataFrame:
+                 run_time: str, work: str | None = None) -> DataFrame:
     """Bare portal URLs -> the enriched record: title and name, API profile,
-    sector, description, location, coordinates and the run date first."""
-    titles = TX.resolve_site_titles(seeds, responses, translations).select("ord", "title", "name")
+    sector, description, location, coordinates and the run date first.
+
+    With a ``work`` folder, the page titles, about texts and language model
+    (each read by two later stages) are written once and read back."""
+    titles = TX.extract_page_titles(seeds, responses)
+    about = TX.extract_about_text(seeds, responses)
+    model = L.train(translations)
+    if work is not None:
+        titles = _materialize(titles, os.path.join(work, "titles"))
+        about = _materialize(about, os.path.join(work, "about"))
+        model = _materialize(model, os.path.join(work, "language_model"))
+    named = TX.resolve_site_titles(seeds, responses, translations, titles=titles, model=model)
     profile = X.profile_portals(seeds, responses).drop("url")
     sector = K.classify(seeds).select("ord", "site_type", "type_confidence")
-    desc = TX.resolve_descriptions(seeds, responses, translations).select("ord", "detailed_description")
+    desc = TX.resolve_descriptions(seeds, responses, translations, about=about, model=model)
     located = G.resolve_locations(seeds, responses)
     coords = G.geocode_sites(located, responses).select("ord", "latitude", "longitude", "geocode_source")
-    rec = (seeds.select("ord", "url").join(titles, "ord", "left").join(profile, "ord", "left")
-           .join(sector, "ord", "left").join(desc, "ord", "left")
+    rec = (seeds.select("ord", "url").join(named.select("ord", "title", "name"), "ord", "left")
+           .join(profile, "ord", "left").join(sector, "ord", "left")
+           .join(desc.select("ord", "detailed_description"), "ord", "left")
            .join(located.drop("url"), "ord", "left").join(coords, "ord", "left"))
     return stamp_snapshot(rec, run_time, "tstamp", "date").select(*ENRICHED_COLUMNS)
 
 
 def enrich_sites_job(spark: SparkSession, root: str, run_time: str = "2026-01-04 02:00:00") -> DataFrame:
     return enrich_sites(read_table(spark, root, "seed_urls"), read_table(spark, root, "responses"),
-                        read_table(spark, root, "translations"), run_time)
+                        read_table(spark, root, "translations"), run_time,
+                        work=run_dir(spark, "enrich_sites"))
