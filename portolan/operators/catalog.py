@@ -8,6 +8,8 @@ as one ``outbox`` row (action, id, JSON payload, run id).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,10 +93,15 @@ def unmatched_metrics(repos: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def outbox(patches: DataFrame, action: str, run_id: str, fields: list[str]) -> DataFrame:
     """One outbox row per patch: the package id and a JSON payload of its
-    non-null fields."""
+    non-null fields.  A patch with no field to send becomes an ``error`` row."""
+    empty = reduce(lambda a, b: a & b, [F.col(f).isNull() for f in fields])
     payload = F.to_json(F.struct(F.col("package_id").alias("id"), *[F.col(f) for f in fields]))
-    return patches.select(F.lit(action).alias("action"), F.col("package_id").alias("id"),
-                          payload.alias("payload"), F.lit(run_id).alias("run_id"))
+    return patches.select(
+        F.when(empty, F.lit("error")).otherwise(F.lit(action)).alias("action"),
+        F.col("package_id").alias("id"),
+        F.when(empty, F.to_json(F.struct(F.col("package_id").alias("id"),
+                                         F.lit("empty patch").alias("error")))).otherwise(payload).alias("payload"),
+        F.lit(run_id).alias("run_id"))
 
 
 SITE_COUNTS = ["num_datasets", "num_groups", "num_organizations"]

@@ -45,6 +45,21 @@ def failed_only(rows: DataFrame, redo: Callable[[DataFrame], DataFrame], key: st
     return kept.unionByName(redo(failed).select(*rows.columns))
 
 
+def attach_results(rows: DataFrame, results: DataFrame, key: str,
+                   defaults: dict[str, object]) -> DataFrame:
+    """Keep every input row; columns of ``results`` replace same-named input
+    columns, and rows without a result (or with a blank key) get ``defaults``."""
+    res_cols = [c for c in results.columns if c != key]
+    base = rows.drop(*[c for c in res_cols if c in rows.columns])
+    j = base.join(results.withColumn("_hit", F.lit(True)), key, "left")
+    ok = F.col("_hit").isNotNull() & ~is_blank(F.col(key).cast("string"))
+    out = [F.col(c) for c in base.columns]
+    for c in res_cols:
+        d = defaults.get(c)
+        out.append(F.when(ok, F.col(c)).otherwise(F.lit(d).cast(results.schema[c].dataType)).alias(c))
+    return j.select(*out)
+
+
 def _caller(fn: Callable[[str], str | None]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

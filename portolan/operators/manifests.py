@@ -66,11 +66,22 @@ def _clean_list(c: Column) -> Column:
 
 
 def sync_manifests(packages: DataFrame, responses: DataFrame,
-                   file_name: str = DEFAULT_MANIFEST_FILE) -> DataFrame:
-    """Per extension package: outcome (updated, no_repository, no_manifest) and
-    a JSON patch of the manifest fields that override the record."""
+                   file_name: str = DEFAULT_MANIFEST_FILE, refs: str = "all") -> DataFrame:
+    """Per selected extension package: outcome (updated, no_repository,
+    no_manifest, or not_found for an unknown reference) and a JSON patch of
+    the manifest fields that override the record.  ``refs`` is ``all`` or a
+    comma list of package names or catalog URLs."""
     ext = catalog_packages(packages, "extension")
-    plans = plan_manifest_requests(packages, file_name)
+    missing = None
+    if refs.strip() != "all":
+        from portolan.operators.catalog import resolve_package_refs
+        resolved = resolve_package_refs(ext, refs)
+        ext = ext.join(resolved.where(F.col("found")).select("package_id"), "package_id", "left_semi")
+        missing = resolved.where(~F.col("found")).select(
+            F.lit(None).cast("string").alias("package_id"), "name",
+            F.lit("not_found").alias("outcome"), F.lit(None).cast("string").alias("patch"))
+    plans = plan_manifest_requests(packages, file_name).join(ext.select("package_id"), "package_id",
+                                                             "left_semi")
     answers = _parsed_rows(responses).select("url", "rank", "attempt", "fetched_at", "body", "m")
     cand = plans.join(answers.withColumnRenamed("rank", "_arank"), "url", "inner")
     win = first_by(cand, ["package_id"],
@@ -89,8 +100,23 @@ def sync_manifests(packages: DataFrame, responses: DataFrame,
     patch = F.to_json(patch_struct)
     outcome = (F.when(F.col("_planned").isNull(), F.lit("no_repository"))
                .when(~mapping, F.lit("no_manifest")).otherwise(F.lit("updated")))
-    return j.select("package_id", "name", outcome.alias("outcome"),
-                    F.when(mapping & (patch != "{}"), patch).alias("patch"))
+    out = j.select("package_id", "name", outcome.alias("outcome"),
+                   F.when(mapping & (patch != "{}"), patch).alias("patch"))
+    return out if missing is None else out.unionByName(missing)
+
+
+PATCH_SCHEMA = ("struct<" + ",".join(f"{f}:string" for f in SCALAR_FIELDS)
+                + ",tags:array<struct<name:string>>,ckan_version:array<string>>")
+
+
+def manifest_outbox(synced: DataFrame, run_id: str) -> DataFrame:
+    """One outbox row per updated package: its id and only the manifest fields."""
+    upd = synced.where((F.col("outcome") == "updated") & F.col("patch").isNotNull())
+    fields = F.from_json("patch", PATCH_SCHEMA)
+    payload = F.to_json(F.struct(F.col("package_id").alias("id"),
+                                 *[fields[f].alias(f) for f in SCALAR_FIELDS + LIST_FIELDS]))
+    return upd.select(F.lit("package_patch").alias("action"), F.col("package_id").alias("id"),
+                      payload.alias("payload"), F.lit(run_id).alias("run_id"))
 
 
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
@@ -102,4 +128,4 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
 
 
 __all__ = ["plan_manifest_requests", "parse_manifests", "sync_manifests", "outcome_summary",
-           "LIST_FIELDS"]
+           "manifest_outbox"]

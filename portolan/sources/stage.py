@@ -38,6 +38,22 @@ def conform_columns(df: DataFrame, required: list[str], order: list[str]) -> Dat
     return df.select(*cols, *rest)
 
 
+URL_COLUMNS = ["URL", "url", "URLs", "repository_url", "github_url"]
+
+
+def pick_url_column(df: DataFrame, candidates: list[str] = URL_COLUMNS) -> DataFrame:
+    """Rename the first existing candidate column (exact case) to ``url``."""
+    for c in candidates:
+        if c in df.columns:
+            return df.withColumnRenamed(c, "url") if c != "url" else df
+    raise StageError(f"no URL column; looked for {', '.join(candidates)}")
+
+
+def drop_blank(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` holds something other than white space."""
+    return df.where(F.col(column).rlike(r"(?U)\S"))
+
+
 FORMATS = {"date", "iso", "epoch", "readable"}
 
 

@@ -267,3 +267,50 @@ def test_approximate_reach_within_five_percent(spark, sf001):
     j = est.join(exact, ["week", "extension"], "full_outer").collect()
     assert j and all(r["n"] is not None and r["est_portals"] is not None for r in j)
     assert all(abs(r["est_portals"] - r["n"]) <= 0.05 * r["n"] for r in j)
+
+
+def test_url_column_pick_and_blank_drop(spark):
+    df = spark.createDataFrame([("a", " x "), ("b", " \t"), ("c", None)], "name string, github_url string")
+    picked = stage.pick_url_column(df)
+    assert "url" in picked.columns
+    assert [r["name"] for r in stage.drop_blank(picked, "url").collect()] == ["a"]
+    with pytest.raises(stage.StageError):
+        stage.pick_url_column(df.drop("github_url"))
+
+
+def test_marker_extraction(spark):
+    from portolan.functions.text import between
+    df = spark.createDataFrame([("<A> one\ntwo </A> <A>x</A>",), ("no markers",), (None,)], "t string")
+    out = [r[0] for r in df.select(between(F.col("t"), "<A>", "</A>", "-")).collect()]
+    assert out == ["one\ntwo", "-", "-"]
+
+
+def test_attach_results_keeps_rows_and_defaults(spark):
+    rows = spark.createDataFrame([(1, "a", "old"), (2, "b", "old"), (3, "", "old")],
+                                 "ord long, key string, title string")
+    results = spark.createDataFrame([("a", "new"), ("", "ignored")], "key string, title string")
+    out = {r["ord"]: r["title"] for r in lookup.attach_results(rows, results, "key", {"title": "none"}).collect()}
+    assert out == {1: "new", 2: "none", 3: "none"}
+
+
+def test_empty_patch_is_an_error_row(spark):
+    patches = spark.createDataFrame([("p1", None, None), ("p2", 3, None)], "package_id string, a long, b long")
+    out = {r["id"]: r for r in C.outbox(patches, "package_patch", "r", ["a", "b"]).collect()}
+    assert out["p1"]["action"] == "error" and json.loads(out["p1"]["payload"])["error"] == "empty patch"
+    assert json.loads(out["p2"]["payload"]) == {"id": "p2", "a": 3}
+
+
+def test_store_types_cast(spark):
+    df = spark.createDataFrame([("1", "2.5", "TRUE", "2024-1-5", "x")], "a string, b string, c string, tstamp string, d string")
+    types = {r["column_name"]: r["store_type"] for r in H.infer_store_types(df).collect()}
+    row = H.apply_store_types(df, types).collect()[0]
+    assert (row["a"], row["b"], row["c"], row["tstamp"], row["d"]) == (1, 2.5, True, dt.datetime(2024, 1, 5), "x")
+
+
+def test_rewrite_stamps_resource_description(spark):
+    root = run_dir(spark, "test_rewrite_stamp")
+    old = spark.createDataFrame([(1,)], "n int")
+    H.rewrite_history(spark, old, old, root, "r7", load_time="2026-01-04 02:00:00", resource_id="res-1")
+    stamp = spark.read.json(os.path.join(root, "outbox")).collect()[0]
+    assert stamp["id"] == "res-1"
+    assert json.loads(stamp["payload"])["description"] == "Last updated: 2026-01-04 02:00:00 UTC"
