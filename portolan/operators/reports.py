@@ -121,3 +121,32 @@ def top_starred_extensions(snapshots: DataFrame, k: int = 20) -> DataFrame:
     w = Window.orderBy(F.col("stars").desc(), F.col("repository_name").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "repository_name",
                          "tstamp", "stars")
+
+
+def extension_release_age(snapshots: DataFrame) -> DataFrame:
+    """Days from each repository's latest release to its latest snapshot, to
+    spot plug-ins that are no longer maintained; null without a dated release."""
+    from portolan.operators.history import typed_release_date
+    latest = latest_per(snapshots, ["repository_name"], ["tstamp", "landed_at"],
+                        ["tstamp", "latest_release", "release_date"])
+    released = typed_release_date("release_date")
+    return latest.select("repository_name", "tstamp", "latest_release", released.alias("release_date"),
+                         F.datediff("tstamp", released).cast("int").alias("days_since_release"))
+
+
+def portal_outages(snapshots: DataFrame) -> DataFrame:
+    """Portals whose latest weekly snapshots are unreachable: how many runs in a
+    row, since when, and when they last answered (null if never).  Snapshots
+    are first reduced to one per portal and time, so the window below sees at
+    most one row per portal and run."""
+    s = snapshots.withColumn("portal_url", portal_url("url"))
+    kept = latest_per(s, ["portal_url", "tstamp"], ["landed_at"], ["ckan_version", "num_datasets"])
+    w = Window.partitionBy("portal_url")
+    up = reachable()
+    marked = kept.select("portal_url", "tstamp", up.alias("_up"),
+                         F.max(F.when(up, F.col("tstamp"))).over(w).alias("last_reachable"))
+    down = marked.where(~F.col("_up") & (F.col("last_reachable").isNull()
+                                         | (F.col("tstamp") > F.col("last_reachable"))))
+    return down.groupBy("portal_url").agg(
+        F.max("tstamp").alias("last_seen"), F.max("last_reachable").alias("last_reachable"),
+        F.min("tstamp").alias("down_since"), F.count(F.lit(1)).alias("unreachable_runs"))

@@ -377,6 +377,14 @@ def top_starred_extensions(spark: SparkSession, root: str, k: int = 20) -> DataF
     return R.top_starred_extensions(_t(spark, root, "repo_snapshots"), k)
 
 
+def extension_release_age(spark: SparkSession, root: str) -> DataFrame:
+    return R.extension_release_age(_t(spark, root, "repo_snapshots"))
+
+
+def portal_outages(spark: SparkSession, root: str) -> DataFrame:
+    return R.portal_outages(_t(spark, root, "portal_snapshots"))
+
+
 def encode_records(spark: SparkSession, root: str) -> DataFrame:
     return H.encode_records(_t(spark, root, "portal_snapshots"))
 

@@ -15,10 +15,19 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution: coalesce small shuffle partitions, split skewed join
+    # partitions (one portal or repository can hold a large share of rows).
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Bodies of landed answers are large strings; keep scan splits moderate.
+    "spark.sql.files.maxPartitionBytes": "128m",
+    # Semi-joins of the large answer table against small key sets prune rows
+    # at the scan with a runtime bloom filter.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -60,3 +60,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+# Layout for the landed answer table at scale: partitioned by endpoint and
+# fetch day, so the endpoint and day filters of every job prune whole folders.
+RESPONSES_PARTITIONS = ["endpoint", "fetched_day"]
+
+
+def land_responses(responses: DataFrame, path: str, spread: int = 32) -> None:
+    """Write landed answers partitioned by endpoint and UTC fetch day.  Rows of
+    one (endpoint, day) folder are spread over ``spread`` writers by a hash of
+    the entity, so a weekly run day of one endpoint is never one task."""
+    from pyspark.sql import functions as F
+    salt = F.pmod(F.xxhash64("key", "url", "attempt"), F.lit(spread))
+    (responses.withColumn("fetched_day", F.to_date("fetched_at"))
+     .repartition("endpoint", "fetched_day", salt)
+     .write.mode("append").partitionBy(*RESPONSES_PARTITIONS).parquet(path))
+
+
+def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Read answers written by ``land_responses`` with the declared columns."""
+    return spark.read.parquet(path).select(*[f.name for f in SCHEMAS["responses"].fields])
