@@ -16,14 +16,20 @@ from portolan.functions.urls import clean_url, repo_full_name, repo_link
 
 
 def catalog_packages(packages: DataFrame, ptype: str | None = None,
-                     public_only: bool = True) -> DataFrame:
-    """One row per package_id, taken from its row of lowest ``ord``."""
+                     public_only: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """One row per package_id, taken from its row of lowest ``ord``.
+
+    ``columns`` names the fields the caller needs (``ord`` is always kept);
+    only those are carried through the aggregate, so the scan reads only them."""
     df = packages
     if ptype is not None:
         df = df.where(F.col("type") == ptype)
     if public_only:
         df = df.where(F.col("private") == F.lit(False))
-    cols = [c for c in df.columns if c != "package_id"]
+    if columns is None:
+        cols = [c for c in df.columns if c != "package_id"]
+    else:
+        cols = list(dict.fromkeys([c for c in columns if c != "package_id"] + ["ord"]))
     return (df.groupBy("package_id")
             .agg(F.min_by(F.struct(*cols), F.col("ord")).alias("_p"))
             .select("package_id", "_p.*"))
@@ -45,7 +51,7 @@ def _first_non_null(arr: Column) -> Column:
 def discover_extension_repos(packages: DataFrame,
                              base: str = vocab.DEFAULT_CATALOG_BASE) -> DataFrame:
     """Each public extension's repository link and catalog page address."""
-    ext = catalog_packages(packages, "extension")
+    ext = catalog_packages(packages, "extension", columns=["name", "url", "notes", "extras", "resources"])
     extras_text = F.array_join(F.transform(F.coalesce("extras", F.array()),
                                            lambda e: e["value"]), " ")
     from_resources = _first_non_null(F.transform(F.coalesce("resources", F.array()),
@@ -80,7 +86,7 @@ def _no_file_ext(c: Column) -> Column:
 
 def discover_site_urls(packages: DataFrame) -> DataFrame:
     """The visit address of each public portal package; packages with none are left out."""
-    sites = catalog_packages(packages, "site")
+    sites = catalog_packages(packages, "site", columns=["name", "url", "notes", "extras", "resources"])
     res = _first_non_null(F.transform(F.coalesce("resources", F.array()), lambda r: F.when(
         clean_url(r["url"]).isNotNull() & _no_file_ext(clean_url(r["url"])), clean_url(r["url"]))))
     extra = _first_non_null(F.transform(F.coalesce("extras", F.array()), lambda e: F.when(
@@ -98,7 +104,7 @@ def url_coverage(packages: DataFrame) -> DataFrame:
     repos = discover_extension_repos(packages).agg(
         F.count(F.lit(1)).alias("packages"), F.count("github_url").alias("with_url")
     ).withColumn("type", F.lit("extension"))
-    n_sites = catalog_packages(packages, "site").agg(F.count(F.lit(1)).alias("packages"))
+    n_sites = catalog_packages(packages, "site", columns=[]).agg(F.count(F.lit(1)).alias("packages"))
     n_urls = discover_site_urls(packages).agg(F.count(F.lit(1)).alias("with_url"))
     sites = n_sites.crossJoin(n_urls).withColumn("type", F.lit("site"))
     both = repos.select("type", "packages", "with_url").unionByName(

@@ -31,7 +31,7 @@ def _two_segments(url: Column) -> tuple[Column, Column]:
 
 def plan_manifest_requests(packages: DataFrame, file_name: str = DEFAULT_MANIFEST_FILE) -> DataFrame:
     """Ranked raw manifest addresses (main, then master) per extension package."""
-    ext = catalog_packages(packages, "extension").where(F.col("url").contains("github.com"))
+    ext = catalog_packages(packages, "extension", columns=["url"]).where(F.col("url").contains("github.com"))
     a, b = _two_segments(F.col("url"))
     plans = F.array(*[F.struct(F.lit(i).alias("rank"), F.concat_ws(
         "/", F.lit(RAW_BASE), F.col("_a"), F.col("_b"), F.lit(br), F.lit(file_name)).alias("url"))
@@ -71,7 +71,7 @@ def sync_manifests(packages: DataFrame, responses: DataFrame,
     no_manifest, or not_found for an unknown reference) and a JSON patch of
     the manifest fields that override the record.  ``refs`` is ``all`` or a
     comma list of package names or catalog URLs."""
-    ext = catalog_packages(packages, "extension")
+    ext = catalog_packages(packages, "extension", columns=["name"])
     missing = None
     if refs.strip() != "all":
         from portolan.operators.catalog import resolve_package_refs

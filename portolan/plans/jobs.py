@@ -269,21 +269,23 @@ def catalog_slugs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def set_featured_flags(spark: SparkSession, root: str) -> DataFrame:
-    catalog = D.catalog_packages(_t(spark, root, "packages"), public_only=False)
+    catalog = D.catalog_packages(_t(spark, root, "packages"), public_only=False,
+                                 columns=["type", "name", "is_featured"])
     return C.set_featured_flags(_t(spark, root, "featured_requests"), catalog)
 
 
 def prepend_badges(spark: SparkSession, root: str, badge: str = vocab.DEFAULT_BADGE) -> DataFrame:
-    catalog = D.catalog_packages(_t(spark, root, "packages"), public_only=False)
+    catalog = D.catalog_packages(_t(spark, root, "packages"), public_only=False,
+                                 columns=["name", "detailed_info"])
     return C.prepend_badges(_t(spark, root, "badge_requests"), catalog, badge)
 
 
 def resolve_package_refs(spark: SparkSession, root: str, refs: str = "all") -> DataFrame:
-    return C.resolve_package_refs(D.catalog_packages(_t(spark, root, "packages")), refs)
+    return C.resolve_package_refs(D.catalog_packages(_t(spark, root, "packages"), columns=["name"]), refs)
 
 
 def find_history_resources(spark: SparkSession, root: str, wanted: str = HISTORY_RESOURCE) -> DataFrame:
-    catalog = D.catalog_packages(_t(spark, root, "packages"), public_only=False)
+    catalog = D.catalog_packages(_t(spark, root, "packages"), public_only=False, columns=["resources"])
     return C.find_history_resources(catalog, wanted)
 
 
@@ -315,14 +317,14 @@ def apply_catalog_patches(spark: SparkSession, root: str) -> DataFrame:
     rows = metrics.select(F.col("url").alias("github_url"), "tstamp", "landed_at",
                           *[v.alias(k) for k, v in fields.items()])
     patches = owners.select("github_url", "package_id").join(rows, "github_url", "inner")
-    catalog = D.catalog_packages(_t(spark, root, "packages"), "extension")
+    catalog = D.catalog_packages(_t(spark, root, "packages"), "extension", columns=["name"])
     merged, _ = C.apply_patches(catalog, patches, C.EXTENSION_PATCH_FIELDS, ["tstamp", "landed_at"])
     return merged
 
 
 def patch_site_catalog(spark: SparkSession, root: str, day: str = RUN_DAY) -> DataFrame:
     stats = _t(spark, root, "portal_snapshots").where(F.to_date("tstamp") == F.lit(day).cast("date"))
-    sites = D.catalog_packages(_t(spark, root, "packages"), "site")
+    sites = D.catalog_packages(_t(spark, root, "packages"), "site", columns=["name"])
     patches, _ = C.patch_site_catalog(sites, stats)
     return patches
 

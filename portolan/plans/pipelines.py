@@ -47,7 +47,7 @@ def refresh_extensions(spark: SparkSession, root: str, day: str, run_id: str, ou
     patches, unmatched = C.patch_extension_catalog(repos, metrics)
     ob = C.outbox(patches, "package_patch", run_id, C.EXTENSION_PATCH_FIELDS)
     ob.write.mode("overwrite").json(os.path.join(out, "outbox", f"run_id={run_id}"))
-    catalog = D.catalog_packages(packages, "extension")
+    catalog = D.catalog_packages(packages, "extension", columns=["name"])
     patched, outcomes = C.apply_patches(catalog, patches.withColumn("tstamp", F.lit(day).cast("date")),
                                         C.EXTENSION_PATCH_FIELDS, ["tstamp"])
     patched.write.mode("overwrite").parquet(os.path.join(out, "catalog", "versions", run_id))
@@ -75,7 +75,7 @@ def refresh_sites(spark: SparkSession, root: str, day: str, run_id: str, out: st
     responses = read_table(spark, root, "responses")
     sites = _materialize(D.discover_site_urls(packages), os.path.join(out, "site_urls"))
     stats = _materialize(X.collect_portal_stats(sites, responses, day), os.path.join(out, "stats"))
-    site_pkgs = D.catalog_packages(packages, "site")
+    site_pkgs = D.catalog_packages(packages, "site", columns=["name"])
     patches, unknown = C.patch_site_catalog(site_pkgs, stats, order_col="ord")
     ob = C.outbox(patches, "package_patch", run_id, C.SITE_COUNTS)
     ob.write.mode("overwrite").json(os.path.join(out, "outbox", f"run_id={run_id}"))
