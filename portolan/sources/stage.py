@@ -104,7 +104,7 @@ def _text_schema(spark: SparkSession, path: str) -> T.StructType:
 def write_stage_csv(df: DataFrame, path: str, columns: list[str], order_by: str = "ord") -> bool:
     """Write ``columns`` as one header CSV file in ``order_by`` order; an empty
     stage writes nothing.  Returns whether a file was written."""
-    if df.select(columns[0]).limit(1).count() == 0:
+    if df.select(columns[0]).isEmpty():
         return False
     (df.select(*columns).orderBy(order_by).coalesce(1)
      .write.mode("overwrite").options(**WRITE_OPTIONS)

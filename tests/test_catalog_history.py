@@ -144,7 +144,7 @@ def test_keyed_history_load_twice_adds_nothing(spark):
 
 def test_empty_history_makes_every_row_new(spark):
     batch = _snapshots(spark, [(D, "a/b", "u", 1, 1, "v", "x", 1, 1, 1, True, T0)] * 2)
-    split = H.split_new_rows(batch, batch.limit(0))
+    split = H.split_new_rows(batch, spark.createDataFrame([], batch.schema))
     assert [r["is_new"] for r in split.collect()] == [True, True]
 
 
@@ -191,7 +191,7 @@ def test_stage_csv_round_trip(spark):
     back = stage.read_stage_csv(spark, path, schema).collect()
     assert [tuple(r) for r in back] == [(1, " a "), (2, "b,\"c\"\nd"), (3, None)]
     empty_folder = os.path.join(run_dir(spark, "test_stage"), "empty")
-    assert not stage.write_stage_csv(df.limit(0), empty_folder, ["ord", "url"])
+    assert not stage.write_stage_csv(spark.createDataFrame([], df.schema), empty_folder, ["ord", "url"])
 
 
 def test_stage_csv_without_header_is_rejected(spark):
