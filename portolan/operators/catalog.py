@@ -198,6 +198,24 @@ def badge_outcomes(requests: DataFrame, badged: DataFrame) -> DataFrame:
     return j.select("name", outcome.alias("outcome"))
 
 
+def featured_outbox(flags: DataFrame, run_id: str) -> DataFrame:
+    """One outbox row per valid featured-flag request."""
+    ok = flags.where(F.col("error").isNull())
+    return ok.select(F.lit("package_patch").alias("action"), F.col("package_id").alias("id"),
+                     F.to_json(F.struct(F.col("package_id").alias("id"),
+                                        F.col("new_value").alias("is_featured"))).alias("payload"),
+                     F.lit(run_id).alias("run_id"))
+
+
+def badge_outbox(badged: DataFrame, run_id: str) -> DataFrame:
+    """One outbox row per package whose text the badge changed."""
+    return badged.where(F.col("changed")).select(
+        F.lit("package_patch").alias("action"), F.col("package_id").alias("id"),
+        F.to_json(F.struct(F.col("package_id").alias("id"),
+                           F.col("new_detailed_info").alias("detailed_info"))).alias("payload"),
+        F.lit(run_id).alias("run_id"))
+
+
 def resolve_package_refs(catalog: DataFrame, refs: str) -> DataFrame:
     """Resolve ``all`` or a comma-separated list of names or catalog URLs."""
     spark = catalog.sparkSession

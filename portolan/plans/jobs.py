@@ -8,6 +8,8 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -304,8 +306,9 @@ def unmatched_metrics(spark: SparkSession, root: str, day: str = RUN_DAY) -> Dat
     return C.unmatched_metrics(discover_extension_repos(spark, root), _day_metrics(spark, root, day))
 
 
-def apply_catalog_patches(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot day's extension patches applied in (tstamp, landed_at) order."""
+def apply_catalog_patches(spark: SparkSession, root: str, run_id: str = "patched") -> DataFrame:
+    """Every snapshot day's extension patches applied in (tstamp, landed_at)
+    order, written as a new catalog version (never over the one being read)."""
     repos = discover_extension_repos(spark, root)
     metrics = _t(spark, root, "repo_snapshots")
     owners = (repos.where(F.col("github_url").isNotNull()).groupBy("github_url")
@@ -319,7 +322,9 @@ def apply_catalog_patches(spark: SparkSession, root: str) -> DataFrame:
     patches = owners.select("github_url", "package_id").join(rows, "github_url", "inner")
     catalog = D.catalog_packages(_t(spark, root, "packages"), "extension", columns=["name"])
     merged, _ = C.apply_patches(catalog, patches, C.EXTENSION_PATCH_FIELDS, ["tstamp", "landed_at"])
-    return merged
+    version = os.path.join(run_dir(spark, "apply_catalog_patches"), "catalog", "versions", run_id)
+    merged.write.mode("overwrite").parquet(version)
+    return spark.read.parquet(version)
 
 
 def patch_site_catalog(spark: SparkSession, root: str, day: str = RUN_DAY) -> DataFrame:
