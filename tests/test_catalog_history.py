@@ -90,8 +90,8 @@ def test_featured_flags_validation(spark):
     out = [(r["package_id"], r["old_value"], r["new_value"], r["error"])
            for r in C.set_featured_flags(req, catalog).collect()]
     assert sorted(out, key=repr) == sorted([
-        ("p1", "FALSE", "TRUE", None), ("p2", None, None, "bad_flag"), (None, None, None, "bad_url"),
-        (None, None, None, "not_found"), ("p2", None, None, "bad_flag")], key=repr)
+        ("p1", "FALSE", "TRUE", None), (None, None, None, "bad_flag"), (None, None, None, "bad_url"),
+        (None, None, None, "not_found"), (None, None, None, "bad_flag")], key=repr)
 
 
 def test_badges_are_idempotent(spark):
