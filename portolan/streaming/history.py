@@ -25,7 +25,7 @@ from portolan.session import path_exists
 def _earlier_output(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out).where(F.col("batch_id") < batch_id).drop("batch_id")
+    return spark.read.parquet(out).where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
 
 def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
@@ -53,8 +53,10 @@ def stream_repo_history(spark: SparkSession, source: str, schema: T.StructType,
     hist_schema = H.type_repo_history(spark.createDataFrame([], schema), keep_landed=True).schema
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        history = _earlier_output(spark, out, batch_id, hist_schema)
-        _write_batch(fold_repo_batch(batch, history), out, batch_id)
+        typed = H.type_repo_history(batch, keep_landed=True)
+        history = H.history_for_batch(_earlier_output(spark, out, batch_id, hist_schema), typed)
+        (fold_repo_batch(batch, history).repartition("tstamp").write.mode("overwrite")
+         .partitionBy("tstamp").parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
          .parquet(source)
@@ -64,7 +66,8 @@ def stream_repo_history(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def read_repo_history(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch_id")
+    cols = H.REPO_HISTORY_COLUMNS + ["landed_at"]
+    return spark.read.parquet(out).select(*cols)
 
 
 def stream_portal_state(spark: SparkSession, source: str, schema: T.StructType, out: str,
