@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.functions.answers import first_by
 from portolan.functions.urls import is_blank, trim_ws
 from portolan.session import path_exists
 
@@ -75,19 +76,29 @@ def _caller(fn: Callable[[str], str | None]):
     return run
 
 
+def _cache_view(cache: DataFrame) -> DataFrame:
+    """One answer per key: a success over a failure, then the smallest text, so
+    two runs that raced on a key still give every row exactly one answer."""
+    return first_by(cache, ["key"], [F.col("answer").isNull(), F.col("answer"), F.col("error")],
+                    {"answer": F.col("answer"), "error": F.col("error")})
+
+
 def cached_lookup(spark: SparkSession, rows: DataFrame, key_col: str,
                   fn: Callable[[str], str | None], cache_path: str,
-                  tasks: int | None = None) -> DataFrame:
+                  tasks: int | None = None, retry_failed: bool = False) -> DataFrame:
     """Join each row to the answer of ``fn`` for its key, calling ``fn`` once per
-    distinct key that the cache at ``cache_path`` lacks."""
+    distinct key that the cache at ``cache_path`` lacks (or, with
+    ``retry_failed``, holds only as a failure)."""
     keys = rows.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull()).distinct()
     if path_exists(spark, cache_path):
-        cache = spark.read.parquet(cache_path)
-        todo = keys.join(cache.select("key"), "key", "left_anti")
+        known = _cache_view(spark.read.parquet(cache_path))
+        if retry_failed:
+            known = known.where(F.col("answer").isNotNull())
+        todo = keys.join(known.select("key"), "key", "left_anti")
     else:
         todo = keys
     n = tasks or spark.sparkContext.defaultParallelism
     fresh = todo.repartition(n, "key").mapInPandas(_caller(fn), CACHE_SCHEMA)
     fresh.write.mode("append").parquet(cache_path)
-    cache = spark.read.parquet(cache_path)
+    cache = _cache_view(spark.read.parquet(cache_path))
     return rows.join(cache.withColumnRenamed("key", key_col), key_col, "left")

@@ -314,3 +314,21 @@ def test_rewrite_stamps_resource_description(spark):
     stamp = spark.read.json(os.path.join(root, "outbox")).collect()[0]
     assert stamp["id"] == "res-1"
     assert json.loads(stamp["payload"])["description"] == "Last updated: 2026-01-04 02:00:00 UTC"
+
+
+def test_cached_lookup_retries_failures_when_asked(spark):
+    cache = os.path.join(run_dir(spark, "test_lookup_retry"), "cache")
+    state = {"fail": True}
+
+    def flaky(key):
+        if state["fail"]:
+            raise TimeoutError("made-up timeout")
+        return "ok"
+    rows = spark.createDataFrame([(1, "k")], "ord long, k string")
+    first = lookup.cached_lookup(spark, rows, "k", flaky, cache).collect()[0]
+    assert first["answer"] is None and first["error"].startswith("TimeoutError")
+    state["fail"] = False
+    kept = lookup.cached_lookup(spark, rows, "k", flaky, cache).collect()[0]
+    assert kept["answer"] is None
+    again = lookup.cached_lookup(spark, rows, "k", flaky, cache, retry_failed=True).collect()
+    assert len(again) == 1 and again[0]["answer"] == "ok" and again[0]["error"] is None
