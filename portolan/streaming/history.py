@@ -92,22 +92,33 @@ def stream_portal_state(spark: SparkSession, source: str, schema: T.StructType,
     q.awaitTermination()
 
 
+def _batch_ids(spark: SparkSession, out: str) -> list[int]:
+    """Batch numbers with a committed output folder, from a directory listing."""
+    if not path_exists(spark, out):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(out)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("batch_id=") and path_exists(
+                spark, os.path.join(out, name, "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def _previous_state(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
     cols = ["portal_url", "tstamp", "landed_at"] + R.PORTAL_COLUMNS[1:]
-    empty = (spark.createDataFrame([], schema).withColumn("portal_url", R.portal_url("url"))
-             .select(*cols))
-    if not path_exists(spark, out):
-        return empty
-    ids = [r[0] for r in spark.read.parquet(out).where(F.col("batch_id") < batch_id)
-           .select("batch_id").distinct().collect()]
-    if not ids:
-        return empty
-    last = max(ids)
-    return spark.read.parquet(os.path.join(out, f"batch_id={last}")).select(*cols)
+    earlier = [i for i in _batch_ids(spark, out) if i < batch_id]
+    if not earlier:
+        return (spark.createDataFrame([], schema).withColumn("portal_url", R.portal_url("url"))
+                .select(*cols))
+    return spark.read.parquet(os.path.join(out, f"batch_id={max(earlier)}")).select(*cols)
 
 
 def read_portal_state(spark: SparkSession, out: str) -> DataFrame:
     """The current state: the newest version written."""
-    last = spark.read.parquet(out).agg(F.max("batch_id")).collect()[0][0]
+    last = max(_batch_ids(spark, out))
     state = spark.read.parquet(os.path.join(out, f"batch_id={last}"))
     return state.select("portal_url", *R.PORTAL_COLUMNS, R.reachable().alias("reachable"))
