@@ -232,11 +232,11 @@ def location_coverage(located: DataFrame) -> DataFrame:
 
 
 def region_distribution(located: DataFrame) -> DataFrame:
-    """Rows per region with their share of all rows, largest first.  The window
-    runs over the handful of region rows left after the aggregate."""
-    from pyspark.sql import Window
+    """Rows per region with their share of all rows, largest first.  The total
+    is a one-row aggregate joined to the (at most eight) region rows."""
     counts = located.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    total = located.agg(F.count(F.lit(1)).alias("_total"))
+    return (counts.crossJoin(total).select("region", "n", (F.col("n") / F.col("_total")).alias("share"))
             .orderBy(F.col("n").desc(), F.col("region").asc()))
 
 

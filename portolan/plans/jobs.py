@@ -89,6 +89,11 @@ def sector_summary(spark: SparkSession, root: str) -> DataFrame:
     return K.sector_summary(classify_sites(spark, root))
 
 
+def sector_by_country(spark: SparkSession, root: str) -> DataFrame:
+    seeds = _t(spark, root, "seed_urls")
+    return K.sector_by_country(K.classify_sites(seeds), G.country_from_tld(seeds))
+
+
 def score_hosts(spark: SparkSession, root: str) -> DataFrame:
     return K.score_hosts(_t(spark, root, "seed_urls"))
 
