@@ -38,3 +38,16 @@ def test_odd_tables_match_sql(spark, data_root):
         if not ok:
             bad.append(f"{name}: {why}")
     assert not bad, "\n".join(bad)
+
+
+DAY_JOBS = ["collect_repo_metrics", "collect_portal_stats", "patch_extension_catalog",
+            "unmatched_metrics", "patch_site_catalog", "portal_totals"]
+
+
+@pytest.mark.parametrize("day", ["2024-04-21", "2025-07-27"])
+@pytest.mark.parametrize("name", DAY_JOBS)
+def test_other_run_days_match_sql(spark, sf001, con, name, day):
+    """The day-parameterised jobs agree with their SQL on other weekly runs too."""
+    sql = STATEMENTS[name].replace("2025-12-28", day)
+    ok, why = same_rows(getattr(jobs, name)(spark, sf001, day=day), con, sql)
+    assert ok, f"{name} on {day}: {why}"
