@@ -89,7 +89,7 @@ def _chosen_answers(responses: DataFrame, keys: DataFrame, after=None, until=Non
                               blank(f["place"]).alias("place"), blank(f["country"]).alias("country"))
     useful = parsed_rows.where(~is_blank(F.col("country")) | ~is_blank(F.col("place")))
     return first_by(useful, ["key"],
-                    [F.col("attempt"), F.col("fetched_at"), F.col("body")],
+                    [F.col("attempt"), F.col("fetched_at"), F.xxhash64("body")],
                     {c: F.col(c) for c in ["location", "region", "place", "country"]})
 
 

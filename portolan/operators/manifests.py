@@ -51,7 +51,7 @@ def parse_manifests(responses: DataFrame) -> DataFrame:
     """Per key, the first branch (by rank, attempt) that answered with valid YAML."""
     keys = responses.where(F.col("endpoint") == "manifest").select("key").distinct()
     win = first_by(_parsed_rows(responses), ["key"],
-                   [F.col("rank"), F.col("attempt"), F.col("fetched_at"), F.col("body")],
+                   [F.col("rank"), F.col("attempt"), F.col("fetched_at"), F.xxhash64("body")],
                    {"m": F.col("m")})
     j = keys.join(win, "key", "left")
     mapping = F.coalesce(F.col("m.is_mapping"), F.lit(False))
@@ -85,7 +85,7 @@ def sync_manifests(packages: DataFrame, responses: DataFrame,
     answers = _parsed_rows(responses).select("url", "rank", "attempt", "fetched_at", "body", "m")
     cand = plans.join(answers.withColumnRenamed("rank", "_arank"), "url", "inner")
     win = first_by(cand, ["package_id"],
-                   [F.col("rank"), F.col("attempt"), F.col("fetched_at"), F.col("body")],
+                   [F.col("rank"), F.col("attempt"), F.col("fetched_at"), F.xxhash64("body")],
                    {"m": F.col("m")})
     planned = plans.select("package_id").distinct().withColumn("_planned", F.lit(True))
     j = ext.select("package_id", "name").join(planned, "package_id", "left").join(win, "package_id", "left")

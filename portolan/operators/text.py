@@ -22,7 +22,7 @@ from portolan.operators import language
 
 
 def _ordered() -> list[Column]:
-    return [F.col("rank"), F.col("attempt"), F.col("fetched_at"), F.col("body")]
+    return [F.col("rank"), F.col("attempt"), F.col("fetched_at"), F.xxhash64("body")]
 
 
 def keyed_seeds(seeds: DataFrame) -> DataFrame:
