@@ -7,13 +7,8 @@ and chosen with first-by-order aggregates, so no Python runs on the hot path.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from portolan.functions import places as P
 from portolan.functions.answers import first_by, model_content, parsed, vget
@@ -133,16 +128,12 @@ def flag_broad_locations(locations: DataFrame) -> DataFrame:
             .select("location", P.is_broad_location(F.col("location")).alias("is_broad")))
 
 
-@pandas_udf(T.DecimalType(8, 5))
-def _five_decimals(v: pd.Series) -> pd.Series:
-    """Coordinates to five decimals as Python formats them: the exact binary
-    value decides ties (Spark's ``round`` reads the shortest decimal text
-    instead, which differs in the last digit on values like 4.358095)."""
-    return v.map(lambda x: None if x is None or x != x else Decimal(f"{x:.5f}"))
-
-
 def _dec(c: Column) -> Column:
-    return _five_decimals(c)
+    """Coordinates to five decimals as Python's formatting does: Java's decimal
+    formatter rounds the exact binary value (Spark's ``round`` reads the
+    shortest decimal text instead and differs in the last digit on values such
+    as 4.358095)."""
+    return F.regexp_replace(F.format_number(c, 5), ",", "").cast("decimal(8,5)")
 
 
 def _geo_points(rows: DataFrame) -> DataFrame:
