@@ -100,3 +100,23 @@ def test_classification_does_not_depend_on_partitioning(spark, sf001, parts):
     base = sorted(map(tuple, K.classify_sites(seeds).collect()), key=repr)
     moved = sorted(map(tuple, K.classify_sites(seeds.repartition(parts)).collect()), key=repr)
     assert base == moved
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One portal answering a third of all rows (made-up answers) still gets
+    exactly one first usable answer per endpoint, and the others theirs."""
+    from portolan.operators import collect as X
+    ts = dt.datetime(2025, 12, 28, 2)
+    rows = []
+    for i in range(300):
+        key = "https://hot.example.org" if i % 3 == 0 else f"https://p{i}.example.org"
+        rows.append((key, "status_show", None, i % 5, 1 + i % 3, 200 if i % 4 else 500, "application/json",
+                     '{"success": true, "result": {"ckan_version": "2.%d"}}' % (i % 7), ts))
+    df = spark.createDataFrame(rows, "key string, endpoint string, url string, rank int, attempt int, "
+                                     "status int, content_type string, body string, fetched_at timestamp")
+    out = X.first_usable_answers(df.repartition(7)).collect()
+    keys = [r["key"] for r in out]
+    assert len(keys) == len(set(keys)) == len({r[0] for r in rows if r[5] == 200})
+    hot = [r for r in out if r["key"] == "https://hot.example.org"][0]
+    best = min((r[3], r[4], r[8]) for r in rows if r[0] == "https://hot.example.org" and r[5] == 200)
+    assert (hot["rank"], hot["attempt"]) == best[:2]
