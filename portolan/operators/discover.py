@@ -85,8 +85,11 @@ def _no_file_ext(c: Column) -> Column:
 
 
 def discover_site_urls(packages: DataFrame) -> DataFrame:
-    """The visit address of each public portal package; packages with none are left out."""
-    sites = catalog_packages(packages, "site", columns=["name", "url", "notes", "extras", "resources"])
+    """The visit address of each public portal package; packages with none are left out.
+
+    The address is computed before the per-package aggregate and packages
+    without one are dropped after it; a filter on the computed address would
+    be pushed below its projection and evaluate the candidate search twice."""
     res = _first_non_null(F.transform(F.coalesce("resources", F.array()), lambda r: F.when(
         clean_url(r["url"]).isNotNull() & _no_file_ext(clean_url(r["url"])), clean_url(r["url"]))))
     extra = _first_non_null(F.transform(F.coalesce("extras", F.array()), lambda e: F.when(
@@ -95,8 +98,13 @@ def discover_site_urls(packages: DataFrame) -> DataFrame:
     note = _first_non_null(F.transform(links, lambda u: F.when(
         clean_url(u).isNotNull() & _no_file_ext(clean_url(u)), clean_url(u))))
     url = F.coalesce(clean_url("url"), res, extra, note)
-    return (sites.select("package_id", "name", url.alias("url"), "ord")
-            .where(F.col("url").isNotNull()))
+    sites = packages.where((F.col("type") == "site") & (F.col("private") == F.lit(False)))
+    firsts = (sites.select("package_id", "name", "ord", url.alias("site_url"))
+              .groupBy("package_id")
+              .agg(F.min_by(F.struct("name", "site_url", "ord"), F.col("ord")).alias("_p")))
+    return (firsts.where(F.col("_p.site_url").isNotNull())
+            .select("package_id", F.col("_p.name").alias("name"), F.col("_p.site_url").alias("url"),
+                    F.col("_p.ord").alias("ord")))
 
 
 def url_coverage(packages: DataFrame) -> DataFrame:

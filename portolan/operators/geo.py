@@ -76,16 +76,20 @@ def _chosen_answers(responses: DataFrame, keys: DataFrame, after=None, until=Non
         rows = rows.where(F.col("fetched_at") <= F.lit(until).cast("timestamp"))
     rows = rows.join(keys, "key", "left_semi")
     f = _answer_fields(model_content("body"))
+
     def blank(c):
         return F.coalesce(c, F.lit(""))
     parsed_rows = rows.select("key", "attempt", "fetched_at", "body",
                               blank(f["location"]).alias("location"),
                               P.normalize_region(f["region"]).alias("region"),
                               blank(f["place"]).alias("place"), blank(f["country"]).alias("country"))
-    useful = parsed_rows.where(~is_blank(F.col("country")) | ~is_blank(F.col("place")))
-    return first_by(useful, ["key"],
-                    [F.col("attempt"), F.col("fetched_at"), F.xxhash64("body")],
-                    {c: F.col(c) for c in ["location", "region", "place", "country"]})
+    # Unhelpful answers sort last and are dropped after the aggregate, so each
+    # answer is parsed once.
+    unhelpful = is_blank(F.col("country")) & is_blank(F.col("place"))
+    best = first_by(parsed_rows, ["key"],
+                    [unhelpful, F.col("attempt"), F.col("fetched_at"), F.xxhash64("body")],
+                    {"unhelpful": unhelpful, **{c: F.col(c) for c in ["location", "region", "place", "country"]}})
+    return best.where(~F.col("unhelpful")).drop("unhelpful")
 
 
 def resolve_locations(seeds: DataFrame, responses: DataFrame, after=None, until=None) -> DataFrame:

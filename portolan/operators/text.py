@@ -60,9 +60,14 @@ def api_titles(responses: DataFrame) -> DataFrame:
     rows = (responses.where((F.col("endpoint") == "status") & (F.col("status") == 200)
                             & is_json_object("body"))
             .select("key", "rank", "attempt", "fetched_at", "body",
-                    trim_ws(title).alias("title"), locale.alias("locale"))
-            .where(F.col("title").isNotNull() & (F.col("title") != "")))
-    return first_by(rows, ["key"], _ordered(), {"title": F.col("title"), "locale": F.col("locale")})
+                    trim_ws(title).alias("title"), locale.alias("locale")))
+    # Answers without a title sort last and are dropped after the aggregate, so
+    # the body is parsed once (a filter here would be pushed below the parse
+    # and parse every body twice).
+    empty = F.coalesce(F.col("title") == "", F.lit(True))
+    best = first_by(rows, ["key"], [empty] + _ordered(),
+                    {"empty": empty, "title": F.col("title"), "locale": F.col("locale")})
+    return best.where(~F.col("empty")).drop("empty")
 
 
 def _first_pages(responses: DataFrame, endpoint: str, keys: DataFrame) -> DataFrame:
