@@ -22,6 +22,7 @@ from portolan.operators import geo as G
 from portolan.operators import history as H
 from portolan.operators import language as L
 from portolan.operators import text as TX
+from portolan.functions.urls import site_key
 from portolan.session import path_exists, run_dir
 from portolan.sources.stage import stamp_snapshot
 from portolan.sources.tables import read_table
@@ -100,6 +101,10 @@ def refresh_sites_job(spark: SparkSession, root: str, day: str = "2025-12-28",
     return refresh_sites(spark, root, day, run_id, out)["stats"]
 
 
+SITE_ENDPOINTS = ["status", "home", "about", "status_show", "group_list", "organization_list",
+                  "package_list", "location_model"]
+GEOCODE_ENDPOINTS = ["geocode_nominatim", "geocode_photon"]
+
 ENRICHED_COLUMNS = ["tstamp", "ord", "url", "title", "name", "ckan_version", "description",
                     "api_title", "contact_email", "primary_language", "extensions", "num_groups",
                     "num_organizations", "num_datasets", "site_type", "type_confidence",
@@ -112,8 +117,15 @@ def enrich_sites(seeds: DataFrame, responses: DataFrame, translations: DataFrame
     """Bare portal URLs -> the enriched record: title and name, API profile,
     sector, description, location, coordinates and the run date first.
 
-    With a ``work`` folder, the page titles, about texts and language model
-    (each read by two later stages) are written once and read back."""
+    With a ``work`` folder, the answers of the seed portals (one scan of the
+    large answer table instead of one per stage), the page titles, about
+    texts and language model (each read by two later stages) are written
+    once and read back."""
+    keys = seeds.select(site_key("url").alias("key")).where(F.col("key") != "").distinct()
+    responses = (responses.where(F.col("endpoint").isin(*SITE_ENDPOINTS)).join(keys, "key", "left_semi")
+                 .unionByName(responses.where(F.col("endpoint").isin(*GEOCODE_ENDPOINTS))))
+    if work is not None:
+        responses = _materialize(responses, os.path.join(work, "answers"))
     titles = TX.extract_page_titles(seeds, responses)
     about = TX.extract_about_text(seeds, responses)
     model = L.train(translations)
