@@ -62,15 +62,6 @@ def host_of(c) -> Column:
     return F.lower(F.regexp_extract(trim_ws(_c(c)), _SCHEME_AUTHORITY, 1))
 
 
-def host_or_null(c) -> Column:
-    h = host_of(c)
-    return F.when(h == "", F.lit(None).cast("string")).otherwise(h)
-
-
-def without_scheme(c) -> Column:
-    return F.regexp_replace(_c(c), r"^[A-Za-z][A-Za-z0-9+.\-]*://", "")
-
-
 def repo_full_name(c) -> Column:
     """``owner/repo`` from a repository URL: the last two path segments after
     trimming white space and trailing slashes."""
@@ -89,17 +80,3 @@ def repo_link(c) -> Column:
     m = F.regexp_replace(F.regexp_replace(m, "/+$", ""), r"\.git$", "")
     m = F.regexp_replace(m, "^http://github\\.com", "https://github.com")
     return F.when(m == "", F.lit(None).cast("string")).otherwise(m)
-
-
-def url_path(c) -> Column:
-    """Path part of a URL (after the authority), without query or fragment."""
-    c = _c(c)
-    rest = F.when(c.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*://"),
-                  F.regexp_extract(c, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)", 1)
-                  ).otherwise(F.regexp_extract(c, r"^([^?#]*)", 1))
-    return rest
-
-
-def path_segments(c) -> Column:
-    """Non-empty path segments of a URL as an array."""
-    return F.filter(F.split(url_path(c), "/"), lambda s: s != "")
