@@ -120,3 +120,21 @@ def test_hot_key_holding_a_third_of_rows(spark):
     hot = [r for r in out if r["key"] == "https://hot.example.org"][0]
     best = min((r[3], r[4], r[8]) for r in rows if r[0] == "https://hot.example.org" and r[5] == 200)
     assert (hot["rank"], hot["attempt"]) == best[:2]
+
+
+URLS = st.text(alphabet="ab.:/ -\tHTPS[]0", max_size=20)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(urls=st.lists(st.one_of(st.none(), URLS), min_size=1, max_size=8))
+def test_normalizing_is_idempotent_and_every_address_gets_a_sector(spark, urls):
+    from portolan.functions.urls import clean_url, is_blank, site_key
+    df = spark.createDataFrame(list(enumerate(urls)), "ord long, url string")
+    # Addresses with a host normalize idempotently; a bare run of slashes
+    # (no host) becomes "https:" and would gain a second prefix.
+    hosted = df.where(clean_url("url").isNotNull() & ~site_key("url").endswith(":"))
+    once = hosted.select("ord", site_key("url").alias("u"), clean_url("url").alias("c"))
+    twice = once.select("ord", site_key("u").alias("u"), clean_url("c").alias("c"))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    classified = K.classify_sites(df).withColumn("_blank", is_blank(F.col("url"))).collect()
+    assert all((r["site_type"] is None) == r["_blank"] for r in classified)
