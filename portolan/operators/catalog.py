@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.urls import is_blank, trim_ws
-from portolan.operators.discover import catalog_packages
 from portolan.functions.cast import try_cast
 
 
@@ -262,10 +261,7 @@ def catalog_slugs(requests: DataFrame) -> DataFrame:
         F.when(ok, F.lit(None).cast("string")).otherwise(F.lit("bad_url")).alias("error"))
 
 
-def catalog_extensions(packages: DataFrame) -> DataFrame:
-    return catalog_packages(packages, "extension")
-
-
 __all__ = ["patch_extension_catalog", "patch_site_catalog", "apply_patches", "outbox",
            "set_featured_flags", "prepend_badges", "resolve_package_refs",
-           "find_history_resources", "catalog_slugs", "unmatched_metrics", "catalog_extensions"]
+           "find_history_resources", "catalog_slugs", "unmatched_metrics",
+           "featured_outbox", "badge_outbox", "badge_outcomes"]

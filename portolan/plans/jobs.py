@@ -445,5 +445,3 @@ def rewrite_site_history(spark: SparkSession, root: str, cut: str = LOAD_CUT,
                                    run_dir(spark, "rewrite_site_history"), run_id)
     return written.select(*snaps.columns)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
