@@ -56,9 +56,14 @@ def refresh_extensions(spark: SparkSession, root: str, day: str, run_id: str, ou
     if not path_exists(spark, history_path):
         H.keyed_append(spark, read_table(spark, root, "repo_snapshots"), history_path)
     history, load = H.keyed_append(spark, snapshot, history_path)
+    stamp = H.stamp_description(spark.createDataFrame([("repository-history",)], "resource_id string"),
+                                F.current_timestamp()).select(
+        F.lit("resource_patch").alias("action"), F.col("resource_id").alias("id"),
+        F.to_json(F.struct("description")).alias("payload"), F.lit(run_id).alias("run_id"))
+    stamp.write.mode("overwrite").json(os.path.join(out, "resource_outbox", f"run_id={run_id}"))
     return {"snapshot": snapshot, "repos": repos, "scan": scan, "patches": patches,
             "unmatched": unmatched, "outbox": ob, "outcomes": outcomes, "history": history,
-            "load_report": load}
+            "load_report": load, "resource_stamp": stamp}
 
 
 def refresh_extensions_job(spark: SparkSession, root: str, day: str = "2025-12-28",
