@@ -44,3 +44,25 @@ def test_yaml_parser_sees_only_manifest_rows(spark, sf001):
     plan = _plan(jobs.first_usable_answers(spark, sf001))
     python_part = plan[plan.index("ArrowEvalPython"):]
     assert "(endpoint#" in python_part and "= manifest)" in python_part, plan
+
+
+def test_partitioned_answers_give_the_same_results_and_prune(spark, sf001):
+    """Answers laid out by endpoint and fetch day give the same first usable
+    answers, and an endpoint filter reads only that endpoint's folders."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from portolan.operators import collect as X
+    from portolan.session import run_dir
+    from portolan.sources.tables import land_responses, read_landed_responses, read_table
+
+    flat = read_table(spark, sf001, "responses")
+    path = os.path.join(run_dir(spark, "test_landing"), "responses")
+    land_responses(flat, path)
+    landed = read_landed_responses(spark, path)
+    a = sorted(map(tuple, X.first_usable_answers(flat).collect()), key=repr)
+    b = sorted(map(tuple, X.first_usable_answers(landed).collect()), key=repr)
+    assert a == b
+    plan = _plan(landed.where(F.col("endpoint") == "status_show"))
+    assert "PartitionFilters: [isnotnull(endpoint" in plan and "status_show" in plan
