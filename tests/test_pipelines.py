@@ -138,3 +138,31 @@ def test_normalizing_is_idempotent_and_every_address_gets_a_sector(spark, urls):
     assert sorted(once.collect()) == sorted(twice.collect())
     classified = K.classify_sites(df).withColumn("_blank", is_blank(F.col("url"))).collect()
     assert all((r["site_type"] is None) == r["_blank"] for r in classified)
+
+
+def test_history_stream_replay_adds_nothing(spark):
+    """Replaying every landed file (a lost checkpoint) rewrites the same batch
+    outputs: the history keeps one copy of each key's earliest rows.  The
+    snapshot rows are made up for the test."""
+    from portolan.sources.tables import SCHEMAS
+    from portolan.streaming import history as SH
+    base = run_dir(spark, "test_stream_replay")
+    landed, out = os.path.join(base, "landed"), os.path.join(base, "history")
+    schema = SCHEMAS["repo_snapshots"]
+    day = dt.date(2025, 1, 5)
+    t0 = dt.datetime(2025, 1, 5, 3)
+    files = [
+        [(day, "a/b", "u", 1, 1, "v1", "2024-1-5", 5, 0, 1, True, t0),
+         (day, "a/b", "u", 1, 1, "v1", "2024-1-5", 5, 0, 1, True, t0)],
+        [(day, "a/b", "u", 9, 1, "v2", "No releases", 9, 0, 1, False, t0 + dt.timedelta(days=3)),
+         (day, "c/d", "u", 2, 0, "No releases", "No releases", None, 0, 0, False, t0 + dt.timedelta(days=3))],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
+    SH.stream_repo_history(spark, landed, schema, out, os.path.join(base, "ck1"))
+    first = sorted(map(tuple, SH.read_repo_history(spark, out).collect()), key=repr)
+    SH.stream_repo_history(spark, landed, schema, out, os.path.join(base, "ck2"))
+    again = sorted(map(tuple, SH.read_repo_history(spark, out).collect()), key=repr)
+    assert first == again
+    assert [r[1] for r in first] == ["a/b", "a/b", "c/d"]
+    assert all(r[3] == 1 for r in first if r[1] == "a/b")
