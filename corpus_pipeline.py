@@ -1,27 +1,67 @@
-"""Training text from raw documents: filter, deduplicate, decontaminate, encode."""
+"""Training text from raw documents: filter, deduplicate, decontaminate, encode.
+
+Every stage takes the documents that the one before has kept.  Results are
+written to the cluster's shared folder and read back, so a lost executor never
+sets the run back by more than one stage.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portolan.llm import bpe, contamination, quality
 from portolan.llm.line_dedup import dedup_lines
+from portolan.llm.similar import similar_documents
 from portolan.session import run_dir
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are more likely bad than good, as learned from ``labels``."""
+    scored = quality.score_quality(spark, docs, quality.quality_labels(spark, sf_dir))
+    return scored.where("quality_score >= 0.5").drop("quality_score")
+
+
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete line runs of 50 words or more that an earlier document holds."""
+    """Delete line runs of 50 words or more that an earlier document holds; no document is dropped."""
     return dedup_lines(spark, docs).drop("lines_removed")
 
 
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that share an id stay or go together, and rows without id stay.
+    """
+    copies = similar_documents(spark, docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents of which benchmark passages make up 5 % or more."""
+    found = contamination.find_benchmark(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(~contamination.is_contaminated()).drop("contamination")
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each document and the text that they decode to."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = bpe.encode(spark, docs, file)
+    return encoded.withColumn("n_tokens", F.size("ids")).withColumn("decoded", bpe.decode(F.col("ids"), file))
+
+
 STAGES = [
+    ("quality", keep_good_texts),
     ("line dedup", remove_repeated_lines),
+    ("near copies", keep_one_of_each_group),
+    ("decontamination", drop_contaminated),
+    ("encoding", encode_texts),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written and read back."""
+    """Apply all stages to ``documents``."""
     out = run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for i, (_, stage) in enumerate(STAGES):

@@ -1,11 +1,24 @@
-"""Exact Jaccard join of documents."""
+"""Exact Jaccard join of documents in the metric space of their shingle sets.
+
+1. Single shingles are the outermost pivots.  Distances to them tell how many
+   of a set's shingles a partner can lack, so a set only has to visit the
+   regions of its rarest few, and any two similar sets meet in one of them.
+   Most documents share none of these with another and are done.
+2. Regions with the same members count once.  A region too large for a task
+   gets one of its documents as pivot; distances to it deal the others to
+   bands, and the triangle inequality tells which must also visit a neighbour.
+3. Regions that fit into a task are compared outright.
+
+Nothing is sampled or capped: every similar pair ends in one component.
+Sets are told apart by 64-bit hashes of their shingles.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.llm.tables import components, saved
@@ -192,18 +205,29 @@ def _region_links(spark: SparkSession, rows: DataFrame, full: DataFrame, percent
     return every
 
 
-def similar_components(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Number of shingles and component of every row: id, n_shingles, component_id."""
+def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80,
+                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row's id with n_shingles and component_id, the smallest id that links lead to.
+
+    Two documents are linked if their sets of ``size``-word shingles (A-Z as
+    a-z) have a Jaccard similarity of ``percent`` hundredths or more.  A text
+    of fewer words has one shingle; a null text or one without words has none
+    and no links.  Repeated rows stay repeated, and a null id is answered by
+    a null component unless its text is linked to one with an id.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = saved(spark, prefixes(texts, size, percent), "similar")
     rows = saved(spark, regions(sets, percent), "similar")
     full = saved(spark, _full_sets(texts, sets, rows.select("key").distinct(), size), "similar")
-    links = _region_links(spark, rows, full, percent)
-    group = components(spark, links)
-    ids = sets.where("key is not null").join(group, sets["key"] == group["id"], "left").select(
-        sets["id"], "key", F.coalesce("component_id", "key").alias("g"))
-    lowest = ids.groupBy("g").agg(F.min("id").alias("component_id"))
-    member = ids.join(lowest, "g").select(F.col("id").alias("i"), F.col("key").alias("k"), "component_id")
-    return sets.join(member, (sets["id"] == member["i"]) & (sets["key"] == member["k"]), "left").select(
-        "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    group = components(spark, _region_links(spark, rows, full, percent)).toDF("k", "c")
+    found = sets.select("id", "n", "key").join(group, F.col("key") == F.col("k"), "left").select(
+        "id", "n", F.coalesce("c", "key").alias("g"))
+    lowest = found.where("g is not null").groupBy("g").agg(F.min("id").alias("component_id"))
+    return found.join(lowest, "g", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents grouped by a similarity of 85 % or more over shingles of four words."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return similar_documents(spark, docs, size=4, percent=85)
