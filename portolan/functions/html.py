@@ -142,15 +142,16 @@ def about_paragraphs(html: str | None, containers) -> str | None:
     """Paragraphs of the first matching container, else the page's paragraphs
     over 50 characters; joined by spaces, white space collapsed; None when empty."""
     root = parse(html)
-    text = ""
+    text, found = "", False
     for sel in containers:
         el = select_one(root, sel)
         if el is not None:
             ps = [n for n in el.iter() if n.tag == "p" and n is not el]
             if ps:
+                found = True
                 text = " ".join(p.text().strip() for p in ps)
             break
-    if not text:
+    if not found:
         long_ps = [t for t in (n.text().strip() for n in root.iter() if n.tag == "p") if len(t) > 50]
         text = " ".join(long_ps)
     text = _WS.sub(" ", text).strip()

@@ -163,8 +163,7 @@ def set_featured_flags(requests: DataFrame, catalog: DataFrame) -> DataFrame:
            .when(F.col("_type").isNull(), F.lit("bad_url"))
            .when(F.col("package_id").isNull(), F.lit("not_found")))
     return j.select("dataset_url",
-                    F.when(err.isNull(), F.col("package_id")).alias("package_id"),
-                    F.when(err.isNull(), F.col("_old")).alias("old_value"),
+                    F.col("package_id"), F.col("_old").alias("old_value"),
                     F.when(err.isNull(), F.col("_flag")).alias("new_value"),
                     err.alias("error"))
 

@@ -70,9 +70,17 @@ def repo_keys(repos: DataFrame) -> DataFrame:
             .select(repo_full_name("github_url").alias("repo_key")).distinct())
 
 
-# A link in free text: http(s):// up to white space or a delimiter, not ending
-# in sentence punctuation.
-NOTES_LINK = r"(?i)(https?://[^\s<>\"{}|\\^`\[\]]+[^\s<>\"{}|\\^`\[\].,;!?])"
+# Characters besides white space that end a link in free text, and those that
+# belong to the sentence when a link ends in them.
+LINK_DELIMITERS = '<>"{}|\\^`[]'
+SENTENCE_END = ".,;!?"
+
+
+def links_in_text(c) -> Column:
+    """All http and https links of a free text, in order."""
+    ends = "".join("\\" + x for x in LINK_DELIMITERS)
+    found = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit("(?i)https?://[^\\s" + ends + "]+"), 0)
+    return F.transform(found, lambda u: F.rtrim(u, F.lit(SENTENCE_END)))
 
 
 def _no_file_ext(c: Column) -> Column:
@@ -94,7 +102,7 @@ def discover_site_urls(packages: DataFrame) -> DataFrame:
         clean_url(r["url"]).isNotNull() & _no_file_ext(clean_url(r["url"])), clean_url(r["url"]))))
     extra = _first_non_null(F.transform(F.coalesce("extras", F.array()), lambda e: F.when(
         F.lower(e["key"]).isin(*vocab.WEBSITE_KEYS), clean_url(e["value"]))))
-    links = F.regexp_extract_all(F.coalesce("notes", F.lit("")), F.lit(NOTES_LINK), 1)
+    links = links_in_text(F.col("notes"))
     note = _first_non_null(F.transform(links, lambda u: F.when(
         clean_url(u).isNotNull() & _no_file_ext(clean_url(u)), clean_url(u))))
     url = F.coalesce(clean_url("url"), res, extra, note)

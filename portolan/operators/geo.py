@@ -137,7 +137,7 @@ def _dec(c: Column) -> Column:
     formatter rounds the exact binary value (Spark's ``round`` reads the
     shortest decimal text instead and differs in the last digit on values such
     as 4.358095)."""
-    return F.regexp_replace(F.format_number(c, 5), ",", "").cast("decimal(8,5)")
+    return F.regexp_replace(F.format_number(c, 5), ",", "").try_cast("decimal(8,5)")
 
 
 def _geo_points(rows: DataFrame) -> DataFrame:

@@ -76,25 +76,29 @@ def score(texts: DataFrame, model: DataFrame, text_col: str = "text") -> DataFra
     langs = vocab.LANGUAGES
     norm = normalized(F.col(text_col))
     keyed = texts.withColumn("_norm", norm)
-    distinct = keyed.select("_norm").where(F.length("_norm") >= MIN_CHARS).distinct()
-    feats = distinct.select("_norm", F.explode(features(F.col("_norm"))).alias("feature"))
+    # Features travel with a short key, never with the text itself.
+    key = F.when(F.length("_norm") >= MIN_CHARS, F.sha2("_norm", 256))
+    keyed = keyed.withColumn("_key", key)
+    distinct = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.first("_norm").alias("_norm"))
+    feats = (distinct.select("_key", F.explode(features(F.col("_norm"))).alias("feature"))
+             .groupBy("_key", "feature").agg(F.count("*").alias("_n")))
     known = model.where(F.col("feature").isNotNull())
     unseen = model.where(F.col("feature").isNull()).select(*[F.col(l).alias(f"u_{l}") for l in langs])
     scored = (feats.join(known, "feature", "left").crossJoin(F.broadcast(unseen))
-              .groupBy("_norm")
-              .agg(*[F.sum(F.coalesce(F.col(l), F.col(f"u_{l}"))).alias(l) for l in langs]))
+              .groupBy("_key")
+              .agg(*[F.sum(F.col("_n") * F.coalesce(F.col(l), F.col(f"u_{l}"))).alias(l) for l in langs]))
     arr = F.array(*[F.struct(F.col(l).alias("ll"), F.lit(l).alias("lang")) for l in langs])
     ranked = F.reverse(F.array_sort(arr))
     best, second = F.get(ranked, 0), F.get(ranked, 1)
     denom = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.exp(x["ll"] - best["ll"]))
     labelled = scored.select(
-        "_norm", best["lang"].alias("lang"), (F.lit(1.0) / denom).alias("probability"),
+        "_key", best["lang"].alias("lang"), (F.lit(1.0) / denom).alias("probability"),
         second["lang"].alias("_second"),
         (F.exp(second["ll"] - best["ll"]) / denom).alias("_second_p"))
     runner = F.when(F.col("_second_p") > 0.01, F.col("_second"))
-    return (keyed.join(labelled, "_norm", "left")
+    return (keyed.join(labelled, "_key", "left")
             .withColumn("runner_up", runner)
-            .drop("_norm", "_second", "_second_p"))
+            .drop("_norm", "_key", "_second", "_second_p"))
 
 
 def detect_language(translations: DataFrame) -> DataFrame:

@@ -90,14 +90,14 @@ def weekly_portal_totals(snapshots: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(up, F.col("num_datasets"))), F.lit(0)).cast("bigint").alias("total_datasets"))
 
 
-def approx_extension_reach(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct portals listing each plug-in per week (HyperLogLog++;
-    a 1% relative standard deviation keeps estimates well within 5%)."""
+def approx_extension_reach(snapshots: DataFrame, bits: int = 14) -> DataFrame:
+    """Estimated distinct portals listing each plug-in per week (a
+    HyperLogLog sketch of 2 ** ``bits`` registers, exact for small counts)."""
     s = (snapshots.where(reachable())
          .select(sunday_week("tstamp").alias("week"), portal_url("url").alias("portal_url"),
                  F.explode("extensions").alias("extension")))
     return (s.groupBy("week", "extension")
-            .agg(F.approx_count_distinct("portal_url", rsd).cast("double").alias("est_portals")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("portal_url", bits)).cast("double").alias("est_portals")))
 
 
 def repo_growth_trends(snapshots: DataFrame) -> DataFrame:

@@ -406,7 +406,7 @@ def patch_site_catalog(spark: SparkSession, root: str, day: str = RUN_DAY) -> Da
 def collect_portal_stats(spark: SparkSession, root: str, day: str = RUN_DAY) -> DataFrame:
     """One run day's counts, version and plug-ins per discovered portal."""
     sites = discover_site_urls(spark, root)
-    return X.collect_portal_stats(sites, _t(spark, root, "responses"), day).select(
+    return X.collect_portal_stats(sites, _t(spark, root, "responses"), day).orderBy("ord").select(
         "tstamp", "name", "url", "num_datasets", "num_groups", "num_organizations",
         "ckan_version", "extensions", "reachable")
 

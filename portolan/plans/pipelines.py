@@ -73,10 +73,13 @@ def refresh_extensions_job(spark: SparkSession, root: str, day: str = "2025-12-2
 
 
 def refresh_sites(spark: SparkSession, root: str, day: str, run_id: str, out: str,
-                  expected_history_rows: int | None = None) -> dict[str, DataFrame]:
+                  expected_history_rows: int | None = None,
+                  history_root: str | None = None) -> dict[str, DataFrame]:
     """Discover portal URLs, collect counts for ``day``, patch site packages and
     rewrite the portal history as old plus new rows (written before it is
-    switched to, and refused when the old history is incomplete)."""
+    switched to, and refused when the old history is incomplete).  The history
+    below ``history_root`` goes on from its current version; the first run
+    starts from the landed snapshots."""
     packages = read_table(spark, root, "packages")
     responses = read_table(spark, root, "responses")
     sites = _materialize(D.discover_site_urls(packages), os.path.join(out, "site_urls"))
@@ -85,7 +88,10 @@ def refresh_sites(spark: SparkSession, root: str, day: str, run_id: str, out: st
     patches, unknown = C.patch_site_catalog(site_pkgs, stats, order_col="ord")
     ob = C.outbox(patches, "package_patch", run_id, C.SITE_COUNTS)
     ob.write.mode("overwrite").json(os.path.join(out, "outbox", f"run_id={run_id}"))
-    old = read_table(spark, root, "portal_snapshots")
+    history_root = history_root or os.path.join(out, "history")
+    old = H.read_current(spark, history_root)
+    if old is None:
+        old = read_table(spark, root, "portal_snapshots")
     if expected_history_rows is not None:
         seen = old.count()
         if seen != expected_history_rows:
@@ -94,7 +100,7 @@ def refresh_sites(spark: SparkSession, root: str, day: str, run_id: str, out: st
     new = stats.select(F.col("tstamp").cast("timestamp").alias("tstamp"), "name", "url",
                        "num_datasets", "num_groups", "num_organizations", "ckan_version",
                        "extensions")
-    history, version = H.rewrite_history(spark, old, new, os.path.join(out, "history"), run_id)
+    history, version = H.rewrite_history(spark, old, new, history_root, run_id)
     totals = X.portal_totals(stats)
     return {"stats": stats.drop("ord"), "sites": sites, "patches": patches, "unknown": unknown,
             "outbox": ob, "history": history, "totals": totals}

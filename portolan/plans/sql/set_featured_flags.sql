@@ -6,6 +6,5 @@ p AS (SELECT type, name, arg_min(package_id, ord) AS package_id, arg_min(is_feat
 j AS (SELECT t.*, p.package_id, p.old,
   CASE WHEN flag IS NULL OR flag NOT IN ('TRUE', 'FALSE') THEN 'bad_flag' WHEN typ IS NULL THEN 'bad_url' WHEN p.package_id IS NULL THEN 'not_found' END AS error
   FROM t LEFT JOIN p ON p.type = t.typ AND p.name = t.nm)
-SELECT dataset_url, CASE WHEN error IS NULL THEN package_id END AS package_id,
-  CASE WHEN error IS NULL THEN old END AS old_value, CASE WHEN error IS NULL THEN flag END AS new_value, error
+SELECT dataset_url, package_id, old AS old_value, CASE WHEN error IS NULL THEN flag END AS new_value, error
 FROM j

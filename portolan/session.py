@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="portolan-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -81,7 +81,7 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     line does not name the schema's first column is rejected."""
     header = spark.read.text(path).limit(1).collect()
     if not header:
-        return spark.createDataFrame([], schema)
+        raise StageError(f"{path}: empty file, no header line")
     first = header[0][0].lstrip("﻿").split(",")[0].strip().strip('"')
     if first != schema.fields[0].name:
         raise StageError(f"{path}: no header line (first cell {first!r})")

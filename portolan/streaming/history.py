@@ -25,7 +25,9 @@ from portolan.session import path_exists
 def _earlier_output(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out).where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+    # The declared schema also reads batches that added no row.
+    stored = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    return spark.read.schema(stored).parquet(out).where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
 
 def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
@@ -55,7 +57,7 @@ def stream_repo_history(spark: SparkSession, source: str, schema: T.StructType,
     def fold(batch: DataFrame, batch_id: int) -> None:
         typed = H.type_repo_history(batch, keep_landed=True)
         history = H.history_for_batch(_earlier_output(spark, out, batch_id, hist_schema), typed)
-        (fold_repo_batch(batch, history).repartition("tstamp").write.mode("overwrite")
+        (fold_repo_batch(batch, history).repartition("tstamp", F.pmod(F.xxhash64("repository_name"), F.lit(8))).write.mode("overwrite")
          .partitionBy("tstamp").parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

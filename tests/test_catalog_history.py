@@ -90,8 +90,8 @@ def test_featured_flags_validation(spark):
     out = [(r["package_id"], r["old_value"], r["new_value"], r["error"])
            for r in C.set_featured_flags(req, catalog).collect()]
     assert sorted(out, key=repr) == sorted([
-        ("p1", "FALSE", "TRUE", None), (None, None, None, "bad_flag"), (None, None, None, "bad_url"),
-        (None, None, None, "not_found"), (None, None, None, "bad_flag")], key=repr)
+        ("p1", "FALSE", "TRUE", None), ("p2", None, None, "bad_flag"), (None, None, None, "bad_url"),
+        (None, None, None, "not_found"), ("p2", None, None, "bad_flag")], key=repr)
 
 
 def test_badges_are_idempotent(spark):
@@ -332,3 +332,22 @@ def test_cached_lookup_retries_failures_when_asked(spark):
     assert kept["answer"] is None
     again = lookup.cached_lookup(spark, rows, "k", flaky, cache, retry_failed=True).collect()
     assert len(again) == 1 and again[0]["answer"] == "ok" and again[0]["error"] is None
+
+
+def test_rewrite_again_with_one_run_id_keeps_every_row(spark):
+    root = run_dir(spark, "test_rewrite_again")
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    H.rewrite_history(spark, rows, rows.where("n = 1"), root, "w1")
+    _, version = H.rewrite_history(spark, H.read_current(spark, root), rows.where("n = 2"), root, "w1")
+    assert H.current_version(spark, root) == version
+    assert sorted(r.n for r in H.read_current(spark, root).collect()) == [1, 1, 2, 2]
+
+
+def test_keyed_append_to_an_empty_history_and_with_an_own_key(spark):
+    path = os.path.join(run_dir(spark, "test_append_empty"), "history")
+    batch = _snapshots(spark, [(D, "a/b", "u", 1, 1, "v", "x", 1, 1, 1, True, T0)])
+    H.keyed_append(spark, batch.where("false"), path)
+    after, report = H.keyed_append(spark, batch, path)
+    assert after.count() == 1 and report.first()["new"] == 1
+    later = batch.withColumn("tstamp", F.date_add(F.col("tstamp").cast("date"), 7))
+    assert H.keyed_append(spark, later, path, key=["repository_name"])[1].first()["new"] == 0

@@ -160,3 +160,15 @@ def test_region_normalization(spark, raw, region):
 ])
 def test_broad_locations(spark, loc, broad):
     assert _one(spark, P.is_broad_location, loc) is broad
+
+
+def test_every_accented_latin_letter_folds(spark):
+    import unicodedata
+    letters = [chr(c) for c in range(0xC0, 0x180) if unicodedata.normalize("NFD", chr(c))[0].isascii()]
+    want = "".join(unicodedata.normalize("NFD", x)[0] for x in letters).lower()
+    assert _one(spark, T.slugify, "".join(letters)) == want
+    assert _one(spark, T.slugify, "Łódź señor ça où ß") == "lodz-senor-ca-ou-ss"
+
+
+def test_titles_of_filler_words_are_placeholders(spark):
+    assert _one(spark, T.is_default_title, "CKAN Open Data Portal") is True
