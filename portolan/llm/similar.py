@@ -4,7 +4,8 @@
    of a set's shingles a partner can lack, so a set only has to visit the
    regions of its rarest few, and any two similar sets meet in one of them.
    Most documents share none of these with another and are done.
-2. Regions with the same members count once.  A region too large for a task
+2. Regions with the same lowest document become that document's region, so a
+   group of copies is looked at once and not once per shingle.  One too large for a task
    gets one of its documents as pivot; distances to it deal the others to
    bands, and the triangle inequality tells which must also visit a neighbour.
 3. Regions that fit into a task are compared outright.
@@ -170,16 +171,16 @@ def _region_links(spark: SparkSession, rows: DataFrame, full: DataFrame, percent
                   few: int = 8, most: int = 1024, levels: int = 2) -> DataFrame:
     """Links (a, b) that connect all similar sets which share a region (``shingle``).
 
-    Regions with the same members count once.  Regions above ``most`` sets are
-    split at pivots up to ``levels`` times; what is still larger is compared
+    Regions with the same lowest member become one: the region of that document,
+    with all that may be similar to it.  Regions above ``most`` sets are split at pivots up to ``levels`` times; what is still larger is compared
     block by block.  So a task holds 2 * ``most`` sets at most.
     """
     rows, links = rows.select(F.col("shingle").alias("region"), "key"), []
     for level in range(levels + 1):
-        members = rows.groupBy("region").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(key))").alias("x"),
-                                             F.expr("bit_xor(xxhash64(key, 1))").alias("y")).where("n > 1")
-        rows = saved(spark, rows.join(members.groupBy("n", "x", "y").agg(F.min("region").alias("region")), "region")
-                     .select("region", "key", "n"), "similar")
+        pivot = rows.groupBy("region").agg(F.min("key").alias("pivot"))
+        rows = rows.join(pivot, "region").select(F.col("pivot").alias("region"), "key").distinct()
+        size = rows.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+        rows = saved(spark, rows.join(size, "region"), "similar")
         small, middle = rows.where(F.col("n") <= few), rows.where((F.col("n") > few) & (F.col("n") <= most))
         large = rows.where(F.col("n") > most)
         pairs = (small.join(small.select("region", F.col("key").alias("b")), "region").where("key < b")
