@@ -47,8 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document and the text that they decode to."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = bpe.encode(spark, docs, file)
-    return encoded.withColumn("n_tokens", F.size("ids")).withColumn("decoded", bpe.decode(F.col("ids"), file))
+    return bpe.encode(spark, docs, file, decoded=True).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

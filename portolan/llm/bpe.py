@@ -1,39 +1,60 @@
 """Byte-pair encoding of a corpus through its table of distinct words.
 
-Texts are split at blanks and line breaks.  No token crosses them, so a text's
-ids are the ids of its words, one after the other.  Every distinct word is
-encoded once; the most frequent ones (a bounded number) travel to all tasks,
-and the others are joined to the texts that hold them.  Ids go back to text
-through the vocabulary's table of pieces.
+Texts are split at blanks, line breaks and the ends of sentences.  No token
+crosses them, so a text's ids are the ids of its words, one after the other.  Spark counts the words of
+the whole corpus and encodes those that return once each; a bounded table of
+the most frequent ones travels to all tasks.  A task looks its distinct words
+up there, adds those that are missing, once each, and puts the ids back by
+position, so no text is shuffled.  Ids go back to text through the
+vocabulary's table of pieces.
 """
 
 from __future__ import annotations
 
 import os
 from collections import Counter
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from portolan.llm.tables import saved
+from portolan.llm.words import slices
 
+_IDS = pa.list_(pa.int32())
 
-def _split(text: str | None) -> list[str]:
-    return (text or "").replace("\n", " ").split(" ")
+
+def _split(texts: pa.Array) -> pa.Array:
+    """The words of each text, as lists; a dot or comma behind a letter starts a word of its own."""
+    texts = pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2")
+    return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+
+
+def _model(tokenizer: bytes) -> Tokenizer:
+    model = Tokenizer.from_buffer(tokenizer)
+    model.no_truncation()
+    model.no_padding()
+    return model
+
+
+def _word_ids(model: Tokenizer, words: pa.Array) -> pa.Array:
+    """Token ids of each word, a bounded number of words at a time."""
+    parts = [pa.array([x.ids for x in model.encode_batch_fast(words[i:i + 10_000].to_pylist(), add_special_tokens=False)], _IDS)
+             for i in range(0, len(words), 10_000)]
+    return pa.concat_arrays([pa.array([], _IDS), *parts])
 
 
 def _count_words(batches):
     """(word, n) of a task's texts, in pieces of a bounded number of words."""
     counts = Counter()
     for batch in batches:
-        for text in batch.column("text"):
-            counts.update(_split(text.as_py()))
+        for part in slices(batch.column("text")):
+            found = _split(part).flatten().value_counts()
+            counts.update(dict(zip(found.field(0).to_pylist(), found.field(1).to_pylist(), strict=True)))
             if len(counts) > 400_000:
                 yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
                 counts.clear()
@@ -41,95 +62,87 @@ def _count_words(batches):
                                       "n": pa.array(list(counts.values()), pa.int64())})
 
 
-def word_table(docs: DataFrame, tokenizer: bytes) -> DataFrame:
-    """Each distinct word of ``docs.text`` with its count ``n`` and its token ``ids``."""
+def word_table(spark: SparkSession, texts: DataFrame, tokenizer: bytes, most: int, max_chars: int = 32) -> pa.Table:
+    """``word`` and its token ``ids`` for the words that ``texts.text`` holds most often.
+
+    Words that occur once gain nothing from a shared table.  At most ``most``
+    words are returned, none longer than ``max_chars``.
+    """
     def encode(batches):
-        model = Tokenizer.from_buffer(tokenizer)
-        model.no_truncation()
-        model.no_padding()
+        model = _model(tokenizer)
         for batch in batches:
-            found = model.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = pa.array([x.ids for x in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["word", "n", "ids"])
-
-    counts = docs.select("text").mapInArrow(_count_words, "word string, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(encode, "word string, n long, ids array<int>")
-
+            yield pa.RecordBatch.from_arrays([batch.column("word"), _word_ids(model, batch.column("word"))], ["word", "ids"])
 
-def frequent_words(table: DataFrame, most: int, max_chars: int = 32) -> dict[str, tuple]:
-    """The words counted most often, at most ``most`` of them and none above ``max_chars``."""
+    counts = saved(spark, texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                   .where((F.col("n") > 1) & (F.length("word") <= max_chars)), "bpe")
+    # Whole steps of an eighth of a power of two are taken, from the most frequent down.
     step = F.floor(F.log2("n") * 8)
-    short = table.where(F.length("word") <= max_chars)
     total, cut = 0, None
-    for at, n in sorted(((r.step, r["count"]) for r in short.groupBy(step.alias("step")).count().collect()), reverse=True):
+    for at, n in sorted(((r.step, r["count"]) for r in counts.groupBy(step.alias("step")).count().collect()), reverse=True):
         total += n
         if total > most:
             break
         cut = at
-    if cut is None:
-        return {"": ()}
-    found = short.where(step >= cut).select("word", "ids").toArrow()
-    return dict(zip(found["word"].to_pylist(), map(tuple, found["ids"].to_pylist()), strict=True)) | {"": ()}
+    chosen = counts.where(F.lit(False) if cut is None else step >= cut)
+    return chosen.mapInArrow(encode, "word string, ids array<int>").toArrow()
 
 
 def encode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col: str = "text",
-           frequent: int = 1 << 18) -> DataFrame:
+           frequent: int = 1 << 19, decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``: the tokens of each whole text, without special tokens added.
 
-    A null text is empty and has no ids.  Special tokens that a text itself
-    spells are encoded as such, as the tokenizer does.  Rows with equal texts
-    share their answer, and ``ids`` replaces a column of that name.  At most
-    ``frequent`` words are sent to every task; all other words are joined.
+    With ``decoded``, a column of that name holds the text that the ids decode
+    to.  A null text is empty and has no ids.  Special tokens that a text
+    itself spells are encoded as such, as the tokenizer does.  Both columns
+    replace ones of the same name.  The table of words sent to every task has at most
+    ``frequent`` rows, and a task lets it grow to twice that.
     """
     with open(tokenizer_file, "rb") as file:
         tokenizer = file.read()
-    texts = docs.select(F.col(text_col).alias("text"))
-    table = saved(spark, word_table(texts, tokenizer), "bpe")
-    known = spark.sparkContext.broadcast(frequent_words(table, frequent))
-
-    def rare(batches):
-        """Each text's key with those of its words that are not sent to every task."""
-        seen = set()
+    table = word_table(spark, docs.select(F.col(text_col).alias("text")), tokenizer, frequent).combine_chunks()
+    known = spark.sparkContext.broadcast((table["word"].cast(pa.large_string()).combine_chunks(),
+                                          table["ids"].cast(_IDS).combine_chunks()))
+
+    def token_ids(batches):
+        model = _model(tokenizer)
+        pieces = _pieces(model) if decoded else None
+        held, ids = known.value
         for batch in batches:
-            keys, found = [], []
-            for a, b, text in zip(*(batch.column(c) for c in ("_a", "_b", "text")), strict=True):
-                key = (a.as_py(), b.as_py())
-                if key not in seen:
-                    seen.add(key)
-                    own = list(set(_split(text.as_py())).difference(known.value))
-                    keys += [key] * len(own)
-                    found += own
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
-                 pa.array(found, pa.string())], ["_a", "_b", "word"])
-
-    @F.arrow_udf("binary")
-    def packed(text: pa.Array) -> pa.Array:
-        press = zstandard.ZstdCompressor()
-        return pa.array([press.compress((x.as_py() or "").encode()) for x in text], pa.binary())
-
-    @F.arrow_udf("array<int>")
-    def join_ids(text: pa.Array, own: pa.Array) -> pa.Array:
-        ids, ends, unpack = [], [0], zstandard.ZstdDecompressor()
-        table = known.value
-        for packed_text, more in zip(text, own, strict=True):
-            words = _split(unpack.decompress(packed_text.as_py()).decode())
-            more = {x["word"]: x["ids"] for x in more.as_py() or ()}
-            ids.append(np.fromiter(chain.from_iterable([table[w] if w in table else more[w] for w in words]), np.int32))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-
-    keys = [F.xxhash64(text_col).alias("_a"), F.xxhash64(F.lit(1), text_col).alias("_b")]
-    own = (docs.select(*keys, F.col(text_col).alias("text")).mapInArrow(rare, "_a long, _b long, word string")
-           .join(table.select("word", "ids"), "word")
-           .groupBy("_a", "_b").agg(F.collect_set(F.struct("word", "ids")).alias("_own")))
-    names = [c for c in docs.columns if c != "ids"]
-    held = docs.select(*keys, F.struct(*[c for c in names if c != text_col]).alias("_row") if len(names) > 1
-                       else F.lit(0).alias("_row"), packed(F.col(text_col)).alias("_text"),
-                       F.col(text_col).isNull().alias("_null"))
-    joined = held.join(own, ["_a", "_b"], "left")
-    return joined.select(*[F.col("_row")[c].alias(c) for c in names if c != text_col],
-                         join_ids("_text", "_own").alias("ids"))
+            at = 0
+            for part in slices(batch.column("_text")):
+                words = _split(part)
+                coded = words.flatten().dictionary_encode()
+                if len(held) > 2 * frequent:
+                    held, ids = known.value
+                new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, held)))
+                held, ids = pa.concat_arrays([held, new]), pa.concat_arrays([ids, _word_ids(model, new)])
+                by_word = ids.take(pc.index_in(coded.dictionary, held).take(coded.indices))
+                ends = by_word.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
+                found = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), by_word.flatten())
+                columns = [*batch.slice(at, len(part)).columns[1:], found] + ([_joined(found, pieces)] if decoded else [])
+                yield pa.RecordBatch.from_arrays(columns, names)
+                at += len(part)
+
+    added = {"ids": T.ArrayType(T.IntegerType())} | ({"decoded": T.StringType()} if decoded else {})
+    kept = docs.select(F.col(text_col).alias("_text"), *[c for c in docs.columns if c not in added])
+    names = [*kept.columns[1:], *added]
+    schema = T.StructType(kept.schema.fields[1:])
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+    return kept.mapInArrow(token_ids, schema)
+
+
+def _pieces(model: Tokenizer) -> pa.Array:
+    """The vocabulary's table of pieces, in the order of their ids."""
+    if model.decoder is not None:
+        raise ValueError("only vocabularies whose pieces are joined by blanks can be decoded")
+    return pa.array([model.id_to_token(i) for i in range(model.get_vocab_size())], pa.string())
+
+
+def _joined(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The pieces of each list of ids, joined by blanks."""
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(ids.flatten())), " ")
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
@@ -137,16 +150,11 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     An id outside the vocabulary is an error.
     """
-    model = Tokenizer.from_file(tokenizer_file)
-    if model.decoder is not None:
-        raise ValueError("only vocabularies whose pieces are joined by blanks can be decoded")
-    pieces = [model.id_to_token(i) for i in range(model.get_vocab_size())]
+    pieces = _pieces(Tokenizer.from_file(tokenizer_file))
 
     @F.arrow_udf("string")
     def join_pieces(column: pa.Array) -> pa.Array:
-        found = pc.take(pa.array(pieces, pa.string()), column.flatten())
-        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), " ")
+        return _joined(column, pieces)
 
     return F.when(ids.isNotNull(), join_pieces(ids))
 
@@ -155,12 +163,7 @@ def encode_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Encode and decode every document; token count and digests of the ids and of the decoded text."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return digests(encode(spark, docs, file), file)
-
-
-def digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 (ids joined by one blank) and decoded_sha256 of encoded documents."""
     written = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(written, 256).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), tokenizer_file), 256).alias("decoded_sha256"))
+    return encode(spark, docs, file, decoded=True).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
