@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ def _split(texts: pa.Array) -> pa.Array:
     return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
 
+@lru_cache(maxsize=1)
 def _model(tokenizer: bytes) -> Tokenizer:
+    """The tokenizer, built once per worker process and not once per task."""
     model = Tokenizer.from_buffer(tokenizer)
     model.no_truncation()
     model.no_padding()
@@ -55,7 +58,7 @@ def _count_words(batches):
         for part in slices(batch.column("text")):
             found = _split(part).flatten().value_counts()
             counts.update(dict(zip(found.field(0).to_pylist(), found.field(1).to_pylist(), strict=True)))
-            if len(counts) > 400_000:
+            if len(counts) > 150_000:
                 yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
                 counts.clear()
     yield pa.RecordBatch.from_pydict({"word": pa.array(list(counts), pa.string()),
@@ -88,14 +91,14 @@ def word_table(spark: SparkSession, texts: DataFrame, tokenizer: bytes, most: in
 
 
 def encode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col: str = "text",
-           frequent: int = 1 << 19, decoded: bool = False) -> DataFrame:
+           frequent: int = 1 << 18, decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids``: the tokens of each whole text, without special tokens added.
 
     With ``decoded``, a column of that name holds the text that the ids decode
     to.  A null text is empty and has no ids.  Special tokens that a text
     itself spells are encoded as such, as the tokenizer does.  Both columns
-    replace ones of the same name.  The table of words sent to every task has at most
-    ``frequent`` rows, and a task lets it grow to twice that.
+    replace ones of the same name.  The table of words sent to every task has
+    at most ``frequent`` rows, and a task lets it grow to twice that.
     """
     with open(tokenizer_file, "rb") as file:
         tokenizer = file.read()
@@ -122,6 +125,7 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col:
                 columns = [*batch.slice(at, len(part)).columns[1:], found] + ([_joined(found, pieces)] if decoded else [])
                 yield pa.RecordBatch.from_arrays(columns, names)
                 at += len(part)
+            pa.default_memory_pool().release_unused()
 
     added = {"ids": T.ArrayType(T.IntegerType())} | ({"decoded": T.StringType()} if decoded else {})
     kept = docs.select(F.col(text_col).alias("_text"), *[c for c in docs.columns if c not in added])
