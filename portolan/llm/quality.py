@@ -35,7 +35,7 @@ def _gather(batches):
     """One row per task: the sums of the neighbours' index vectors for every form."""
     total = np.zeros(2 * FORMS * WIDTH, np.int32)
     for batch in batches:
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("text"), 1 << 20):
             whole, ending, row = _forms(part)
             next_to = row[1:] == row[:-1]
             left, right = np.flatnonzero(next_to), np.flatnonzero(next_to) + 1
@@ -67,7 +67,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     form and in ending, and the logarithm of the number of words.
     """
     out = []
-    for part in slices(texts, 1 << 20):
+    for part in slices(texts, 1 << 18):  # a word takes about 600 bytes here
         whole, ending, row = _forms(part)
         cut = rows_between(row, len(part))
         n = np.maximum(np.diff(cut), 1)[:, None]
