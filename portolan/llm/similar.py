@@ -62,6 +62,11 @@ def _surplus(n, percent: int):
     return np.minimum(_needed(n, percent), 32 + n // 20)
 
 
+def _key(s: np.ndarray) -> int | None:
+    """One hash for the whole set, null if it is empty."""
+    return int(mix(np.array([mix(s).sum() + np.uint64(len(s))], np.uint64))[0].view(np.int64)) if len(s) else None
+
+
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """id, n (set size), key (equal for equal sets), and the lowest hashes that any partner must share some of."""
     def read(batches):
@@ -71,7 +76,7 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for s in shingle_sets(part, size):
                     n = len(s)
                     ns.append(n)
-                    keys.append(int(mix(np.array([mix(s).sum() + np.uint64(n)], np.uint64))[0].view(np.int64)) if n else None)
+                    keys.append(_key(s))
                     heads.append(s[:n - _needed(n, percent) + int(_surplus(n, percent))].view(np.int64) if n else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(ns, pa.int64()), pa.array(keys, pa.int64()), pa.array(heads, pa.list_(pa.int64()))],
@@ -94,16 +99,29 @@ def regions(sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("at") <= F.col("of") - least + 1).select("shingle", "key", "n"))
 
 
-def _full_sets(docs: DataFrame, sets: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """(key, shingles) of the distinct sets in ``keys``, read again from one text each."""
+def _full_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """(key, shingles) of the distinct sets in ``keys``, read again from one text each.
+
+    Texts are found by their own key, as ids can be null or repeated.  Each
+    task hands on one text per key, so many copies never meet in one task.
+    """
+    def keyed(batches):
+        seen = {None}
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                found = [_key(s) for s in shingle_sets(part, size)]
+                new = [k not in seen and not seen.add(k) for k in found]
+                rows = pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), part.cast(pa.string())], ["key", "text"])
+                yield rows.filter(pa.array(new, pa.bool_()))
+
     def read(batches):
         for batch in batches:
             found = [s.view(np.int64) for part in slices(batch.column("text")) for s in shingle_sets(part, size)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
 
-    one = sets.join(keys, "key", "left_semi").groupBy("key").agg(F.min(F.struct("id", "n")).alias("x"))
-    texts = docs.join(one.select("key", "x.*"), "id").select("key", "text", "n")
-    return (texts.mapInArrow(read, "key long, shingles array<long>").dropDuplicates(["key"]))
+    texts = docs.select("text").mapInArrow(keyed, "key long, text string")
+    return (texts.join(keys, "key", "left_semi").dropDuplicates(["key"])
+            .mapInArrow(read, "key long, shingles array<long>"))
 
 
 def _compare(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -219,7 +237,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, size: int = 5, perce
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = saved(spark, prefixes(texts, size, percent), "similar")
     rows = saved(spark, regions(sets, percent), "similar")
-    full = saved(spark, _full_sets(texts, sets, rows.select("key").distinct(), size), "similar")
+    full = saved(spark, _full_sets(texts, rows.select("key").distinct(), size), "similar")
     group = components(spark, _region_links(spark, rows, full, percent)).toDF("k", "c")
     found = sets.select("id", "n", "key").join(group, F.col("key") == F.col("k"), "left").select(
         "id", "n", F.coalesce("c", "key").alias("g"))

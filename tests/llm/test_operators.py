@@ -94,6 +94,15 @@ def test_similar_documents_form_the_components_of_all_pairs(spark):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), g) for s, g in zip(sets, group, strict=True)]
 
 
+def test_links_hold_for_null_and_repeated_ids(spark):
+    base = [" ".join(f"{x}{i}" for i in range(40)) for x in "abc"]
+    near = [t + " more" for t in base]
+    rows = [(None, base[0]), (5, base[0]), (6, near[0]), (7, base[1]), (7, base[2]), (8, near[1]), (9, near[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = similar.similar_documents(spark, docs, size=3, percent=80).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 5), (5, 5), (6, 5), (7, 7), (7, 7), (8, 7), (9, 7)]
+
+
 def test_large_regions_are_split_without_losing_links(spark):
     rng, base = random.Random(1), [f"w{i}" for i in range(60)]
     sets = {i: {*rng.sample(base, 52), f"own{i}"} for i in range(40)}
