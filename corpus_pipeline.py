@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from portolan.llm import bpe, contamination, quality
 from portolan.llm.line_dedup import dedup_lines
 from portolan.llm.similar import similar_documents
+from portolan.llm.tables import saved
 from portolan.session import run_dir
 
 
@@ -30,12 +31,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has an id.
 
-    Rows that share an id stay or go together, and rows without id stay.
+    Rows are told apart by a number of their own, as ids can be null or
+    repeated.  A row without words has no near copies; it goes if another row
+    has its id, so a table that was loaded twice leaves at its single size.
     """
-    copies = similar_documents(spark, docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = saved(spark, docs.withColumn("row", F.monotonically_increasing_id()), "corpus")
+    found = saved(spark, similar_documents(spark, rows, id_col="row").join(rows.select("row", "doc_id"), "row"), "corpus")
+    filled, empty = found.where("n_shingles > 0"), found.where("n_shingles = 0")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = filled.groupBy("component_id").agg(first).select("row").union(
+        empty.join(filled, "doc_id", "left_anti").groupBy("doc_id").agg(first).select("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from portolan.llm import bpe, chat, contamination, line_dedup, quality, sharding, similar, urls, vectors, warc
 from portolan.session import run_dir
 
@@ -103,6 +104,14 @@ def test_links_hold_for_null_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 5), (5, 5), (6, 5), (7, 7), (7, 7), (8, 7), (9, 7)]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(3, a), (3, a), (2, a + " more"), (None, a), (None, b), (None, b), (3, c), (3, ""), (4, None), (4, None), (5, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(2, a + " more"), (None, b), (3, c), (4, None), (5, " ")]))
+
+
 def test_large_regions_are_split_without_losing_links(spark):
     rng, base = random.Random(1), [f"w{i}" for i in range(60)]
     sets = {i: {*rng.sample(base, 52), f"own{i}"} for i in range(40)}
