@@ -133,7 +133,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per response or revisit, with its request and metadata (null if absent).
 
-    Repeated requests or metadata for one response count once.
+    Repeated requests or metadata for one response count once.  Size and
+    SHA-1 are measured on each payload before the join, so that a reader who
+    needs no more than these never moves the payloads.
     """
     def side(kind: str, *fields: str) -> DataFrame:
         return (records.where(F.col("type") == kind).groupBy("concurrent_to")
@@ -141,7 +143,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     answers = records.where("type in ('response', 'revisit')").select(
         F.col("id").alias("concurrent_to"),
-        F.struct("type", "id", "uri", "digest", "refers_to", "headers", "payload", "payload_bytes").alias("response"))
+        F.struct("type", "id", "uri", "digest", "refers_to", "headers", "payload",
+                 F.octet_length("payload").cast("long").alias("payload_bytes"),
+                 base32_sha1(F.col("payload")).alias("payload_sha1")).alias("response"))
     return (answers.join(side("request", "id", "uri", "headers"), "concurrent_to", "left")
             .join(side("metadata", "id", "payload"), "concurrent_to", "left")
             .select("response", "request", "metadata"))
@@ -153,15 +157,26 @@ def metadata_field(name: str) -> Column:
     return F.when(found != "", found)
 
 
-def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write all pages to archives, read them back and report each capture."""
-    path = os.path.join(run_dir(spark, "warc"), "archives")
-    write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
-    captures = assemble_captures(read_records(spark, path))
+def report_captures(captures: DataFrame) -> DataFrame:
+    """Page, payload size and digest, record type, revisited page and URL of each capture.
+
+    Size and digest of a response are measured on the payload that was read,
+    so damage shows.  A revisit has no payload and repeats what was stored.
+    """
+    stored = F.col("response.type") == "revisit"
     return captures.select(
         metadata_field("page-id").cast("long").alias("page_id"),
-        metadata_field("payload-bytes").cast("long").alias("payload_bytes"),
-        F.regexp_replace("response.digest", "^sha1:", "").alias("payload_digest"),
+        F.when(stored, metadata_field("payload-bytes").cast("long"))
+        .otherwise(F.col("response.payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.regexp_replace("response.digest", "^sha1:", ""))
+        .otherwise(F.col("response.payload_sha1")).alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         metadata_field("refers-to-page-id").cast("long").alias("refers_to"),
         F.col("response.uri").alias("url"))
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to archives, read them back and report each capture."""
+    path = os.path.join(run_dir(spark, "warc"), "archives")
+    write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), path)
+    return report_captures(assemble_captures(read_records(spark, path)))

@@ -189,6 +189,19 @@ def test_captures_read_back_from_archives(spark):
         assert bytes(r.response.payload) == (body if r.response.type == "response" else b"")
 
 
+def test_a_shortened_payload_shows_in_the_report(spark):
+    pages = spark.createDataFrame([(1, "http://a/1", "whole page"), (2, "http://a/2", "same"), (3, "http://a/3", "same")],
+                                  "page_id long, url string, html string")
+    path = os.path.join(run_dir(spark, "test_warc"), "archives")
+    warc.write_archives(pages, path)
+    records = warc.read_records(spark, path)  # payloads are cut on purpose, as damage made up for the test
+    cut = records.withColumn("payload", F.when(F.col("uri").endswith("/1") & (F.col("type") == "response"), F.lit(b"whole"))
+                             .otherwise(F.col("payload")))
+    digest = lambda body: base64.b32encode(hashlib.sha1(body).digest()).decode()
+    rows = warc.report_captures(warc.assemble_captures(cut)).orderBy("page_id").collect()
+    assert [(r.payload_bytes, r.payload_digest) for r in rows] == [(5, digest(b"whole")), (4, digest(b"same")), (4, digest(b"same"))]
+
+
 def test_conversations_read_back_from_small_windows(spark):
     said = ["<|end|>\n<|turn|>x", "\\<|", "<", None, "a b c d e f g h i j", "<\\|turn"]
     turns = [(c, i, role, said[(i + c) % 6]) for c in range(6) for i, role in enumerate(["system", "user", "assistant"] * 3)]
