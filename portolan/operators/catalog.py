@@ -141,6 +141,54 @@ def apply_patches(catalog: DataFrame, patches: DataFrame, fields: list[str],
     return merged, outcome
 
 
+def latest_metrics(repos: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Each extension package's newest value of every patched field over all snapshot days.
+
+    A day's patch is its last landed row, nulls included; the newest day with a value counts."""
+    patches = dated_patches(repos, metrics)
+    order = F.struct("tstamp", "landed_at")
+    return patches.groupBy("package_id").agg(
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), order)).alias(f) for f in EXTENSION_PATCH_FIELDS])
+
+
+def dated_patches(repos: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One extension patch per repository link and snapshot day, for the package that gets it."""
+    owners = (repos.where(F.col("github_url").isNotNull()).groupBy("github_url")
+              .agg(F.max_by(F.struct("package_id", "catalog_url"), F.col("ord")).alias("p"))
+              .select("github_url", "p.*")
+              .withColumn("name", package_name_from_catalog_url("catalog_url"))
+              .where(F.col("name").isNotNull() & (F.trim("name") != "")))
+    fields = extension_patch_fields()
+    # The day's last landed row, whole (its nulls included), as the day's patch job would emit it.
+    daily = (metrics.groupBy(F.col("url").alias("github_url"), "tstamp")
+             .agg(F.max_by(F.struct(F.col("landed_at"), *[v.alias(k) for k, v in fields.items()]),
+                           F.col("landed_at")).alias("p"))
+             .select("github_url", "tstamp", "p.*"))
+    return owners.select("github_url", "package_id").join(daily, "github_url", "inner")
+
+
+def latest_datasets(snapshots: DataFrame) -> DataFrame:
+    """(``name``, ``num_datasets``): the count of the newest day whose last landed row has one, by package name."""
+    count = as_count("num_datasets")
+    daily = (snapshots.where(~is_blank(F.col("name"))).groupBy("name", F.to_date("tstamp").alias("day"))
+             .agg(F.max_by(count, F.col("landed_at")).alias("n")))
+    return daily.where(F.col("n") >= 0).groupBy("name").agg(F.max_by("n", "day").alias("num_datasets"))
+
+
+def changed_fields(now: DataFrame, before: DataFrame, fields: list[str], run_id: str) -> DataFrame:
+    """One outbox row per package that differs from ``before``, its changed fields merged.
+
+    A field that lost its value is named in ``cleared``."""
+    old = before.select("package_id", F.struct(*fields).alias("old"))
+    differs = {f: ~F.col(f).eqNullSafe(F.col("old")[f]) for f in fields}
+    cleared = F.filter(F.array(*[F.when(d & F.col(f).isNull(), F.lit(f)) for f, d in differs.items()]), lambda f: f.isNotNull())
+    payload = F.struct(F.col("package_id").alias("id"), *[F.when(d, F.col(f)).alias(f) for f, d in differs.items()],
+                       F.when(F.size(cleared) > 0, cleared).alias("cleared"))
+    return now.join(old, "package_id", "left").where(reduce(lambda a, b: a | b, differs.values())).select(
+        F.lit("package_patch").alias("action"), F.col("package_id").alias("id"), F.to_json(payload).alias("payload"),
+        F.lit(run_id).alias("run_id"))
+
+
 def set_featured_flags(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Validate each featured-flag request and resolve it to a package."""
     flag = F.upper(trim_ws(F.col("is_featured")))
@@ -168,6 +216,13 @@ def set_featured_flags(requests: DataFrame, catalog: DataFrame) -> DataFrame:
                     err.alias("error"))
 
 
+def with_badge(text: Column, badge: str) -> Column:
+    """``text`` with the badge before it, unless it already holds the badge."""
+    return (F.when(F.coalesce(text.contains(badge), F.lit(False)), text)
+            .when(is_blank(text), F.lit(badge))
+            .otherwise(F.concat(F.lit(badge), F.lit("\n\n"), text)))
+
+
 def prepend_badges(requests: DataFrame, catalog: DataFrame, badge: str) -> DataFrame:
     """Badge before ``detailed_info`` of requested packages, idempotently."""
     u = trim_ws(F.col("url"))
@@ -177,9 +232,7 @@ def prepend_badges(requests: DataFrame, catalog: DataFrame, badge: str) -> DataF
     pk = catalog.select("package_id", "name", "detailed_info")
     j = pk.join(names, "name", "left_semi")
     old = F.col("detailed_info")
-    new = (F.when(F.coalesce(old.contains(badge), F.lit(False)), old)
-           .when(is_blank(old), F.lit(badge))
-           .otherwise(F.concat(F.lit(badge), F.lit("\n\n"), old)))
+    new = with_badge(old, badge)
     return j.select("package_id", "name", new.alias("new_detailed_info"),
                     (~new.eqNullSafe(old)).alias("changed"))
 

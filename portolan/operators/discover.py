@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions import vocab
-from portolan.functions.urls import clean_url, repo_full_name, repo_link
+from portolan.functions.urls import clean_url, repo_full_name, repo_link, trim_ws
 
 
 def catalog_packages(packages: DataFrame, ptype: str | None = None,
@@ -115,6 +115,21 @@ def discover_site_urls(packages: DataFrame) -> DataFrame:
                     F.col("_p.ord").alias("ord")))
 
 
+def portal_host(c) -> Column:
+    """The host of an address with or without a scheme, lower-cased, port and ``www.`` kept."""
+    text = trim_ws(c)
+    after = F.when(text.contains("://"), F.regexp_extract(text, r"(?s)^.*?://(.*)$", 1)).otherwise(text)
+    return F.lower(F.regexp_extract(after, r"^([^/?#]*)", 1))
+
+
+def new_hosts(seeds: DataFrame, sites: DataFrame) -> DataFrame:
+    """(``host``, ``ord``, ``url``) of the first seed of each host that no catalog portal has."""
+    known = sites.select(portal_host("url").alias("host")).distinct()
+    firsts = (seeds.select(portal_host("url").alias("host"), "ord", "url").groupBy("host")
+              .agg(F.min_by("url", "ord").alias("url"), F.min("ord").alias("ord")))
+    return firsts.where(F.col("host") != "").join(known, "host", "left_anti").select("host", "ord", "url")
+
+
 def url_coverage(packages: DataFrame) -> DataFrame:
     """Packages, packages with a link, and the percentage, for extensions and sites."""
     repos = discover_extension_repos(packages).agg(

@@ -103,7 +103,7 @@ def resolve_locations(seeds: DataFrame, responses: DataFrame, after=None, until=
     hit = F.col("_hit").isNotNull()
     return j.select(
         "ord", "url",
-        F.when(blank_key, F.lit(NO_DATA)).when(hit, F.col("location")).otherwise(F.lit("")).alias("location"),
+        F.when(hit & ~blank_key, F.col("location")).otherwise(F.lit("")).alias("location"),
         F.when(hit & ~blank_key, F.col("region")).otherwise(F.lit("Global / Uncertain")).alias("region"),
         F.when(hit & ~blank_key, F.col("place")).otherwise(F.lit("")).alias("place"),
         F.when(hit & ~blank_key, F.col("country")).otherwise(F.lit("")).alias("country"),

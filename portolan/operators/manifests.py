@@ -119,6 +119,30 @@ def manifest_outbox(synced: DataFrame, run_id: str) -> DataFrame:
                       payload.alias("payload"), F.lit(run_id).alias("run_id"))
 
 
+def chosen_packages(refs: DataFrame, packages: DataFrame) -> DataFrame:
+    """(``ref``, ``package_id``) for each distinct reference; a null id when no public extension has that name.
+
+    A reference that starts with ``http`` names the last segment of its path,
+    any other is the name itself.  Blank references are dropped."""
+    ref = trim_ws(F.col("ref"))
+    path = F.regexp_extract("ref", r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)?([^?#]*)", 1)
+    name = F.when(F.col("ref").startswith("http"),
+                  F.substring_index(F.regexp_replace(path, "/+$", ""), "/", -1)).otherwise(F.col("ref"))
+    wanted = refs.select(ref.alias("ref")).where(F.col("ref") != "").distinct().select("ref", name.alias("name"))
+    named = (catalog_packages(packages, "extension", columns=["name"]).groupBy("name")
+             .agg(F.min_by("package_id", "ord").alias("package_id")))
+    return wanted.join(named, "name", "left").select("ref", "package_id")
+
+
+def patches_by_reference(chosen: DataFrame, synced: DataFrame) -> DataFrame:
+    """The outcome of each chosen reference and the fields that its package's manifest sets."""
+    patch = F.from_json("patch", PATCH_SCHEMA)
+    return (chosen.join(synced.select("package_id", "outcome", patch.alias("p")), "package_id", "left").select(
+        "ref", "package_id", F.coalesce("outcome", F.lit("not_found")).alias("outcome"),
+        *[F.col("p")[f].alias(f) for f in SCALAR_FIELDS], F.col("p.tags.name").alias("tags"),
+        F.col("p.ckan_version").alias("ckan_version")))
+
+
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
     """Per outcome: rows, share of all rows and the sorted package names."""
     n = outcomes.agg(F.count(F.lit(1)).alias("_total"))

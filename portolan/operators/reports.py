@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.operators.collect import answer_kind
+
 PORTAL_COLUMNS = ["tstamp", "name", "num_datasets", "num_groups", "num_organizations",
                   "ckan_version", "extensions"]
 
@@ -150,3 +152,39 @@ def portal_outages(snapshots: DataFrame) -> DataFrame:
     return down.groupBy("portal_url").agg(
         F.max("tstamp").alias("last_seen"), F.max("last_reachable").alias("last_reachable"),
         F.min("tstamp").alias("down_since"), F.count(F.lit(1)).alias("unreachable_runs"))
+
+
+CALL_OUTCOMES = ["ok", "no_answer", "http_error", "challenge", "bad_json", "api_error"]
+
+
+def collection_health(responses: DataFrame) -> DataFrame:
+    """Per UTC day and endpoint: distinct calls by outcome, entities asked and entities answered.
+
+    Rows that are equal in every column are one call.  Bodies are compared by
+    digest, so none is shuffled; the calls of an entity are counted before
+    those of its endpoint, so no distinct count runs over a whole day."""
+    call = [F.to_date("fetched_at").alias("day"), F.col("endpoint"), F.col("key"), answer_kind().alias("kind")]
+    rest = [F.col(c) for c in ["url", "rank", "attempt", "status", "content_type", "fetched_at"]]
+    calls = responses.select(*call, *rest, F.sha2("body", 256).alias("body")).distinct()
+    entities = calls.groupBy("day", "endpoint", "key").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in CALL_OUTCOMES])
+    total = sum((F.col(k) for k in CALL_OUTCOMES), F.lit(0))
+    return (entities.withColumn("calls", total).groupBy("day", "endpoint").agg(
+        *[F.sum(c).alias(c) for c in ["calls", *CALL_OUTCOMES]],
+        F.count("*").alias("entities"), F.count_if(F.col("ok") > 0).alias("answered"))
+        .withColumn("answered_share", F.col("answered") / F.col("entities")))
+
+
+def portal_release_lag(snapshots: DataFrame) -> DataFrame:
+    """Each portal's release line by its latest reachable snapshot, and how many lines in use are newer.
+
+    Lines are ordered by their two numbers.  The window ranks the distinct
+    lines alone, of which there are few at any number of portals."""
+    s = snapshots.withColumn("portal_url", portal_url("url")).where(reachable())
+    latest = latest_per(s, ["portal_url"], ["tstamp", "landed_at", "url"], ["tstamp", "ckan_version", "num_datasets"])
+    number = [F.regexp_extract("ckan_version", r"^(\d+)\.(\d+)", i).try_cast("long") for i in (1, 2)]
+    lined = latest.select("*", number[0].alias("major"), number[1].alias("minor")).where("major is not null and minor is not null")
+    newest = Window.orderBy(F.desc("major"), F.desc("minor"))
+    lines = lined.select("major", "minor").distinct().withColumn("lines_behind", F.row_number().over(newest).cast("long") - 1)
+    return lined.join(lines, ["major", "minor"]).select(
+        "portal_url", "ckan_version", F.concat_ws(".", "major", "minor").alias("release_line"), "lines_behind",
+        "num_datasets", "tstamp")

@@ -372,20 +372,7 @@ def apply_catalog_patches(spark: SparkSession, root: str, run_id: str = "patched
     """Every snapshot day's extension patches applied in (tstamp, landed_at)
     order, written as a new catalog version (never over the one being read)."""
     repos = discover_extension_repos(spark, root)
-    metrics = _t(spark, root, "repo_snapshots")
-    owners = (repos.where(F.col("github_url").isNotNull()).groupBy("github_url")
-              .agg(F.max_by(F.struct("package_id", "catalog_url"), F.col("ord")).alias("p"))
-              .select("github_url", "p.*")
-              .withColumn("name", C.package_name_from_catalog_url("catalog_url"))
-              .where(F.col("name").isNotNull() & (F.trim("name") != "")))
-    fields = C.extension_patch_fields()
-    # One patch per repository and snapshot day: the day's last landed row,
-    # whole (its nulls included), as the day's patch job would emit it.
-    daily = (metrics.groupBy(F.col("url").alias("github_url"), "tstamp")
-             .agg(F.max_by(F.struct(F.col("landed_at"), *[v.alias(k) for k, v in fields.items()]),
-                           F.col("landed_at")).alias("p"))
-             .select("github_url", "tstamp", "p.*"))
-    patches = owners.select("github_url", "package_id").join(daily, "github_url", "inner")
+    patches = C.dated_patches(repos, _t(spark, root, "repo_snapshots"))
     catalog = D.catalog_packages(_t(spark, root, "packages"), "extension", columns=["name"])
     merged, _ = C.apply_patches(catalog, patches, C.EXTENSION_PATCH_FIELDS, ["tstamp", "landed_at"])
     version = os.path.join(run_dir(spark, "apply_catalog_patches"), "catalog", "versions", run_id)

@@ -161,16 +161,3 @@ def enrich_sites_job(spark: SparkSession, root: str, run_time: str = "2026-01-04
     return enrich_sites(read_table(spark, root, "seed_urls"), read_table(spark, root, "responses"),
                         read_table(spark, root, "translations"), run_time,
                         work=run_dir(spark, "enrich_sites"))
-
-
-def sync_manifests_run(spark: SparkSession, root: str, refs: str, run_id: str, out: str,
-                       file_name: str = "catalog_manifest.yaml") -> dict[str, DataFrame]:
-    """Overlay manifests on the selected extensions: a preview of every patch,
-    outbox rows for updated packages only, and the outcome summary."""
-    from portolan.operators import manifests as M
-    synced = _materialize(M.sync_manifests(read_table(spark, root, "packages"),
-                                           read_table(spark, root, "responses"), file_name, refs),
-                          os.path.join(out, "preview"))
-    ob = M.manifest_outbox(synced, run_id)
-    ob.write.mode("overwrite").json(os.path.join(out, "outbox", f"run_id={run_id}"))
-    return {"preview": synced, "outbox": ob, "summary": M.outcome_summary(synced)}

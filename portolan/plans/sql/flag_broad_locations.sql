@@ -8,7 +8,7 @@ u AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY attempt, fetched_at
       WHERE NOT (country IS NULL OR NOT regexp_matches(country, '[^\s\p{Z}\x{85}]')) OR NOT (place IS NULL OR NOT regexp_matches(place, '[^\s\p{Z}\x{85}]'))),
 c AS (SELECT * FROM u WHERE rn = 1)
 SELECT s.ord, s.url,
-  CASE WHEN s.key = '' THEN 'No data available' WHEN c.key IS NOT NULL THEN c.location ELSE '' END AS location,
+  CASE WHEN s.key <> '' AND c.key IS NOT NULL THEN c.location ELSE '' END AS location,
   CASE WHEN s.key <> '' AND c.key IS NOT NULL THEN c.region ELSE 'Global / Uncertain' END AS region,
   CASE WHEN s.key <> '' AND c.key IS NOT NULL THEN c.place ELSE '' END AS place,
   CASE WHEN s.key <> '' AND c.key IS NOT NULL THEN c.country ELSE '' END AS country,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from portolan.plans import jobs, oracle, pipelines
+from portolan.plans import jobs, oracle, pipelines, upkeep
 from tests.compare import duck, same_rows
 
 STATEMENTS = oracle.statements()
-JOBS = {name: getattr(jobs, name, None) or getattr(pipelines, f"{name}_job", None)
+JOBS = {name: getattr(jobs, name, None) or getattr(pipelines, f"{name}_job", None) or getattr(upkeep, name, None)
         for name in STATEMENTS}
 CHECKED = sorted(n for n, f in JOBS.items() if f is not None)
 

@@ -143,14 +143,14 @@ def test_recorded_location_and_point(spark):
         "Buenos Aires, Argentina", "Latin America & Caribbean", "Buenos Aires", "Argentina", None)
     assert (loc[1]["region"], loc[1]["country"]) == ("Europe", "France")
     assert (loc[2]["location"], loc[2]["region"], loc[2]["error"] is not None) == ("", "Global / Uncertain", True)
-    assert loc[3]["location"] == "No data available"
+    assert (loc[3]["location"], loc[3]["error"]) == ("", "No data available")
     pts = {r["ord"]: r for r in G.geocode_sites(located, resp).collect()}
     assert (str(pts[0]["latitude"]), str(pts[0]["longitude"]), pts[0]["geocode_source"]) == (
         "-34.60956", "-58.38879", "nominatim")
     assert (float(pts[1]["latitude"]), float(pts[1]["longitude"]), pts[1]["geocode_source"]) == (
         48.85, 2.35, "photon")
     assert pts[2]["geocode_source"] == "empty_location"
-    assert pts[3]["geocode_source"] == "not_found"
+    assert pts[3]["geocode_source"] == "empty_location"
 
 
 def test_geocode_report_rate_is_null_when_all_skipped(spark):
