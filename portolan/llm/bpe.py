@@ -29,15 +29,23 @@ from portolan.llm.words import slices
 _IDS = pa.list_(pa.int32())
 
 
+#: Letters that are one letter in lower case too, unlike İ, whose dot above would join what follows.
+_PLAIN = "A-Za-zÀ-ÖØ-öø-įı-ſА-я"
+
+
 def _split(texts: pa.Array) -> pa.Array:
-    """The words of each text, as lists; a dot or comma behind a letter starts a word of its own."""
-    texts = pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2")
+    """The words of each text, as lists; a dot or comma behind a plain letter starts a word of its own."""
+    texts = pc.replace_substring_regex(texts, f"([{_PLAIN}])([.,])", r"\1 \2")
     return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
 
 
 @lru_cache(maxsize=1)
 def _model(tokenizer: bytes) -> Tokenizer:
-    """The tokenizer, built once per worker process and not once per task."""
+    """The tokenizer, built once per worker process and not once per task.
+
+    Spark runs a task on every core, so threads of its own would only take memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_buffer(tokenizer)
     model.no_truncation()
     model.no_padding()
@@ -112,7 +120,7 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col:
         held, ids = known.value
         for batch in batches:
             at = 0
-            for part in slices(batch.column("_text")):
+            for part in slices(batch.column(place)):
                 words = _split(part)
                 coded = words.flatten().dictionary_encode()
                 if len(held) > 2 * frequent:
@@ -122,15 +130,15 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col:
                 by_word = ids.take(pc.index_in(coded.dictionary, held).take(coded.indices))
                 ends = by_word.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
                 found = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), by_word.flatten())
-                columns = [*batch.slice(at, len(part)).columns[1:], found] + ([_joined(found, pieces)] if decoded else [])
+                columns = [*batch.slice(at, len(part)).columns, found] + ([_joined(found, pieces)] if decoded else [])
                 yield pa.RecordBatch.from_arrays(columns, names)
                 at += len(part)
             pa.default_memory_pool().release_unused()
 
     added = {"ids": T.ArrayType(T.IntegerType())} | ({"decoded": T.StringType()} if decoded else {})
-    kept = docs.select(F.col(text_col).alias("_text"), *[c for c in docs.columns if c not in added])
-    names = [*kept.columns[1:], *added]
-    schema = T.StructType(kept.schema.fields[1:])
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    place, names = kept.columns.index(text_col), [*kept.columns, *added]
+    schema = T.StructType(list(kept.schema.fields))
     for name, kind in added.items():
         schema = schema.add(name, kind)
     return kept.mapInArrow(token_ids, schema)

@@ -208,8 +208,8 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", decoded: bo
     with open(model_file, "rb") as file:
         model = file.read()
     added = {"ids": T.ArrayType(T.IntegerType())} | ({"decoded": T.StringType()} if decoded else {})
-    kept = docs.select(F.col(text_col).alias("_text"), *[F.col(f"`{c}`") for c in docs.columns if c not in added])
-    schema = T.StructType(kept.schema.fields[1:])
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    place, schema = kept.columns.index(text_col), T.StructType(list(kept.schema.fields))
     for name, kind in added.items():
         schema = schema.add(name, kind)
     names = schema.names
@@ -218,9 +218,9 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", decoded: bo
         table = _table(model)
         for batch in batches:
             at = 0
-            for part in slices(batch.column(0), 1 << 23):
+            for part in slices(batch.column(place), 1 << 23):
                 ids = table.encode(part)
-                columns = [*batch.slice(at, len(part)).columns[1:], ids]
+                columns = [*batch.slice(at, len(part)).columns, ids]
                 if decoded:
                     columns.append(table.decode(ids).cast(pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names)

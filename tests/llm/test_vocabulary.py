@@ -5,18 +5,20 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import unicodedata
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from portolan.llm import pieces, spelling, whitening
+from portolan.llm import bpe, pieces, spelling, whitening
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,21 @@ def test_any_ids_decode_as_the_library_does(spark, model_file):
     assert got == [None if x is None else model.decode(x) for x in lists]
 
 
+# ------------------------------------------------------------------ words of byte-pair encoding
+
+def test_every_letter_before_a_dot_or_comma_encodes_as_in_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        model = bpe._model(file.read())
+    letters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c).startswith("L")]
+    letters = [c for i, c in enumerate(letters) if ord(c) < 0x3000 or i % 50 == 0 or unicodedata.normalize("NFC", c) != c]
+    texts = [f"M{c}{mark} {c}{mark}x" for c in letters for mark in ".,"]
+    words = bpe._split(pa.array(texts, pa.large_string()))
+    ids = iter(bpe._word_ids(model, words.flatten()).to_pylist())
+    got = [[i for _ in range(n) for i in next(ids)] for n in pc.list_value_length(words).to_pylist()]
+    want = [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [t for t, a, b in zip(texts, got, want, strict=True) if a != b] == []
+
+
 # ------------------------------------------------------------------ spelling variants
 
 def one_edit(a: str, b: str) -> bool:
