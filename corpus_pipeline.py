@@ -43,6 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
     kept = filled.groupBy("component_id").agg(first).select("row").union(
         empty.join(filled, "doc_id", "left_anti").groupBy("doc_id").agg(first).select("row"))
+    kept = saved(spark, kept, "corpus")  # once its size is known, a short list spares the texts a shuffle
     return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
