@@ -44,6 +44,17 @@ def scan_report(packages: DataFrame) -> DataFrame:
             .withColumn("complete", F.col("rows_seen") >= F.col("page_count")))
 
 
+def check_catalog_scan(packages: DataFrame) -> DataFrame:
+    """Per type: positions and packages that the scan landed, against the total its last page reported.
+
+    Private packages count, pages that landed twice and packages shown again don't."""
+    missing = F.greatest(F.col("reported") - F.col("packages"), F.lit(0))
+    return (packages.groupBy("type").agg(
+        F.countDistinct("ord").alias("positions"), F.countDistinct("package_id").alias("packages"),
+        F.max_by("page_count", "ord").alias("reported"))
+        .withColumn("missing", missing).withColumn("complete", F.col("missing") == 0))
+
+
 def _first_non_null(arr: Column) -> Column:
     return F.get(F.filter(arr, lambda x: x.isNotNull()), 0)
 

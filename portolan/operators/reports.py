@@ -188,3 +188,60 @@ def portal_release_lag(snapshots: DataFrame) -> DataFrame:
     return lined.join(lines, ["major", "minor"]).select(
         "portal_url", "ckan_version", F.concat_ws(".", "major", "minor").alias("release_line"), "lines_behind",
         "num_datasets", "tstamp")
+
+
+def extension_version_support(synced: DataFrame, portals: DataFrame) -> DataFrame:
+    """The release lines each extension's manifest names, the portals on one of them, and the newer lines in use.
+
+    ``synced`` has the manifest patches, ``portals`` the rows of
+    ``portal_release_lag``.  The lines in use, a handful at any number of
+    portals, travel as one row with their counts."""
+    def line(version: Column) -> Column:
+        major, minor = [F.regexp_extract(version, r"^(\d+)\.(\d+)", i).try_cast("long") for i in (1, 2)]
+        return F.when(major.isNotNull() & minor.isNotNull(), F.struct(major.alias("major"), minor.alias("minor")))
+
+    per_line = portals.groupBy(line(F.col("release_line")).alias("line")).agg(F.count("*").alias("n"))
+    in_use = per_line.agg(F.collect_list(F.struct("line", "n")).alias("in_use"), F.coalesce(F.sum("n"), F.lit(0)).alias("all"))
+    versions = F.from_json("patch", "ckan_version array<string>")["ckan_version"]
+    lines = F.array_distinct(F.filter(F.transform(versions, line), lambda x: x.isNotNull()))
+    named = synced.select("package_id", "name", F.sort_array(lines, asc=False).alias("lines")).where(F.size("lines") > 0)
+    running = F.filter("in_use", lambda u: F.array_contains(F.col("lines"), u["line"]))
+    total = F.aggregate(running, F.lit(0).cast("long"), lambda n, u: n + u["n"])
+    newer = F.filter("in_use", lambda u: u["line"] > F.get("lines", F.lit(0)))
+    return named.crossJoin(F.broadcast(in_use)).select(
+        "package_id", "name", F.transform("lines", lambda x: F.concat_ws(".", x["major"], x["minor"])).alias("supported_lines"),
+        total.alias("portals"), F.try_divide(total.cast("double"), F.col("all").cast("double")).alias("share"),
+        F.size(newer).cast("long").alias("lines_behind"))
+
+
+def _week(c) -> Column:
+    """The Sunday on or before a date or time."""
+    day = F.to_date(c)
+    return F.date_sub(day, F.dayofweek(day) - 1)
+
+
+def _weekly_changes(rows: DataFrame, entity: Column, order: list[str], value: str, names: tuple[str, str]) -> DataFrame:
+    """Per week, how many entities reported first and by how much the sum of all last known values changed."""
+    latest = latest_per(rows.withColumn("entity", entity).withColumn("week", _week("tstamp")), ["entity", "week"], order, [value])
+    before = F.lag(value).over(Window.partitionBy("entity").orderBy("week"))
+    first = F.row_number().over(Window.partitionBy("entity").orderBy("week")) == 1
+    changes = latest.select("week", first.alias("first"), (F.col(value) - F.coalesce(before, F.lit(0))).alias("change"))
+    return changes.groupBy("week").agg(F.count_if("first").alias(names[0]), F.sum("change").alias(names[1]))
+
+
+def weekly_growth(portal_snapshots: DataFrame, repo_snapshots: DataFrame) -> DataFrame:
+    """Portals, datasets, repositories and stars per week, each by its last known value.
+
+    Every entity adds the difference to its own last value in the weeks it
+    reports; running totals over the weeks give the sums, so no row is repeated
+    for the weeks in between."""
+    portals = _weekly_changes(portal_snapshots.where(reachable()), portal_url("url"), ["tstamp", "landed_at", "url"],
+                              "num_datasets", ("portals", "datasets"))
+    repos = _weekly_changes(repo_snapshots.where("stars is not null"), F.lower("repository_name"),
+                            ["tstamp", "landed_at", "repository_name"], "stars", ("repositories", "stars"))
+    span = (portal_snapshots.select(_week("tstamp").alias("week")).union(repo_snapshots.select(_week("tstamp")))
+            .agg(F.min("week").alias("a"), F.max("week").alias("b")).where("a is not null"))
+    weeks = span.select(F.explode(F.sequence("a", "b", F.expr("interval 7 days"))).alias("week"))
+    so_far = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return weeks.join(portals, "week", "left").join(repos, "week", "left").select(
+        "week", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ["portals", "datasets", "repositories", "stars"]])

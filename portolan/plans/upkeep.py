@@ -204,3 +204,19 @@ def collection_health(spark: SparkSession, root: str) -> DataFrame:
 def portal_release_lag(spark: SparkSession, root: str) -> DataFrame:
     """How many release lines in use are newer than each portal's."""
     return R.portal_release_lag(read_table(spark, root, "portal_snapshots"))
+
+
+def check_catalog_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the landed catalog scan holds all packages that its pages reported."""
+    return D.check_catalog_scan(read_table(spark, root, "packages"))
+
+
+def extension_version_support(spark: SparkSession, root: str) -> DataFrame:
+    """Release lines each extension supports, and how many portals run one of them."""
+    synced = M.sync_manifests(read_table(spark, root, "packages"), read_table(spark, root, "responses"))
+    return R.extension_version_support(synced, portal_release_lag(spark, root))
+
+
+def weekly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Week by week, all portals, datasets, repositories and stars by their last known values."""
+    return R.weekly_growth(read_table(spark, root, "portal_snapshots"), read_table(spark, root, "repo_snapshots"))

@@ -204,9 +204,21 @@ def test_release_lines_are_ordered_as_numbers(spark):
     assert got == {"a": ("2.10", 1), "b": ("2.9", 2), "c": ("2.10", 1), "d": ("3.0", 0)}
 
 
+def test_supported_lines_meet_the_lines_in_use(spark):
+    patches = [("p1", "a", '{"ckan_version": ["2.9", "x", "2.10.1", "2.10"]}'), ("p2", "b", '{"ckan_version": ["1.8"]}'),
+               ("p3", "c", '{"ckan_version": ["new"]}'), ("p4", "d", None)]
+    synced = spark.createDataFrame(patches, "package_id string, name string, patch string")
+    portals = spark.createDataFrame([("2.9",), ("2.10",), ("2.10",), ("2.11",)], "release_line string")
+    got = {r.name: tuple(r)[2:] for r in R.extension_version_support(synced, portals).collect()}
+    assert got == {"a": (["2.10", "2.9"], 3, 0.75, 1), "b": (["1.8"], 0, 0.0, 3)}
+    alone = R.extension_version_support(synced, portals.limit(0)).where("name = 'a'").first()
+    assert (alone.portals, alone.share, alone.lines_behind) == (0, None, 0)
+
+
 def test_tables_of_an_empty_landing_stay_empty(spark, tmp_path):
     root = _landed(spark, tmp_path)
     for job in [upkeep.update_catalog, upkeep.sync_chosen_manifests, upkeep.backfill_portal_history, upkeep.draft_new_portals,
-                upkeep.collection_health, upkeep.portal_release_lag]:
+                upkeep.collection_health, upkeep.portal_release_lag, upkeep.check_catalog_scan,
+                upkeep.extension_version_support, upkeep.weekly_growth]:
         assert job(spark, root).count() == 0
     assert os.path.isdir(root)
