@@ -189,6 +189,36 @@ def changed_fields(now: DataFrame, before: DataFrame, fields: list[str], run_id:
         F.lit(run_id).alias("run_id"))
 
 
+SITE_TEXTS = ["site_type", "location", "region", "place", "country"]
+SITE_FIELDS = ["notes", *SITE_TEXTS, "latitude", "longitude"]
+
+
+def complete_sites(sites: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Portal packages with what the enriched seed portal of the same ``host`` adds.
+
+    Notes that the catalog has stay as they are; blank ones give way to the
+    seed's ``description``.  Other blank texts become null."""
+    def text(c: str):
+        return F.when(~is_blank(F.col(c)), F.col(c))
+    return sites.join(enriched, "host").select(
+        "package_id", "name", "ord", F.coalesce(text("notes"), text("description")).alias("notes"),
+        *[text(c).alias(c) for c in SITE_TEXTS], F.col("latitude").cast("double").alias("latitude"),
+        F.col("longitude").cast("double").alias("longitude"))
+
+
+def completion_patches(completed: DataFrame, before: DataFrame) -> DataFrame:
+    """The fields of completed portals that the catalog record lacks, for packages with any.
+
+    Fields other than notes are kept among the record's ``extras``."""
+    old = before.select("package_id", F.col("notes").alias("old_notes"), "extras")
+
+    def known(f: str):
+        return F.exists(F.coalesce("extras", F.array()), lambda e: (e["key"] == f) & (e["value"] == F.col(f).cast("string")))
+    news = [F.when(~F.col("notes").eqNullSafe(F.col("old_notes")), F.col("notes")).alias("notes"),
+            *[F.when(~F.coalesce(known(f), F.lit(False)), F.col(f)).alias(f) for f in SITE_FIELDS[1:]]]
+    return completed.join(old, "package_id", "left").select("package_id", *news).dropna("all", subset=SITE_FIELDS)
+
+
 def set_featured_flags(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Validate each featured-flag request and resolve it to a package."""
     flag = F.upper(trim_ws(F.col("is_featured")))

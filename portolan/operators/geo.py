@@ -14,6 +14,8 @@ from portolan.functions import places as P
 from portolan.functions.answers import first_by, model_content, parsed, vget
 from portolan.functions.urls import host_of, is_blank, site_key, trim_ws
 from portolan.functions.cast import try_cast
+from portolan.operators.discover import portal_host
+from portolan.operators.reports import latest_per, reachable
 
 NO_DATA = "No data available"
 NO_LOCATION_ERROR = "no answer named a country or place"
@@ -200,6 +202,20 @@ def geocode_sites(locations: DataFrame, responses: DataFrame) -> DataFrame:
                     F.coalesce(F.col("provider_error"), F.lit(False)).alias("provider_error"))
 
 
+def portal_map(hosts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One point per location with its portals and the datasets they publish.
+
+    ``hosts`` has ``host``, ``ord``, ``location``, ``latitude`` and ``longitude`` of
+    located seeds; a host counts once, where its first seed is.  Datasets come from
+    each host's latest snapshot that answered."""
+    placed = first_by(hosts, ["host"], [F.col("ord")], {c: F.col(c) for c in ["location", "latitude", "longitude"]})
+    answered = snapshots.where(reachable()).select(portal_host("url").alias("host"), "tstamp", "landed_at", "url", "num_datasets")
+    counts = latest_per(answered, ["host"], ["tstamp", "landed_at", "url"], ["num_datasets"])
+    return placed.join(counts, "host", "left").groupBy("location").agg(
+        F.max("latitude").cast("double").alias("latitude"), F.max("longitude").cast("double").alias("longitude"),
+        F.count(F.lit(1)).alias("portals"), F.sum("num_datasets").alias("num_datasets"))
+
+
 def geocode_report(geocoded: DataFrame) -> DataFrame:
     s = F.col("geocode_source")
     total = F.count(F.lit(1))

@@ -17,7 +17,9 @@ from portolan.operators import catalog as C
 from portolan.operators import classify as K
 from portolan.operators import collect as X
 from portolan.operators import discover as D
+from portolan.operators import geo as G
 from portolan.operators import manifests as M
+from portolan.operators import repair as RP
 from portolan.operators import reports as R
 from portolan.operators import text as TX
 from portolan.session import run_dir
@@ -196,6 +198,58 @@ def draft_new_portals(spark: SparkSession, root: str) -> DataFrame:
             .select("host", "ord", "url", "title", "name", "site_type", "ckan_version", "description", "num_datasets"))
 
 
+def _first_of_host(seeds: DataFrame) -> DataFrame:
+    """(``host``, ``ord``, ``url``) of the first seed of each host."""
+    return (seeds.select(D.portal_host("url").alias("host"), "ord", "url").where(F.col("host") != "")
+            .groupBy("host").agg(F.min_by("url", "ord").alias("url"), F.min("ord").alias("ord")))
+
+
+def complete_sites_run(spark: SparkSession, root: str, run_id: str, out: str) -> dict[str, DataFrame]:
+    """Fill what portal records lack from the seed portal of the same host.
+
+    ``sites`` has the completed records, ``outbox`` a row per package that gains a
+    field, with the gained fields alone, and ``without_seed`` the portals whose host
+    no seed has.  Only seeds that serve a portal are enriched."""
+    packages, responses = read_table(spark, root, "packages"), read_table(spark, root, "responses")
+    record = D.catalog_packages(packages, "site", columns=["notes", "extras"]).drop("ord")
+    sites = D.discover_site_urls(packages).drop("ord").withColumn("host", D.portal_host("url"))
+    firsts = _first_of_host(read_table(spark, root, "seed_urls"))
+    picked = _written(firsts.join(sites.select("host").distinct(), "host", "left_semi"), os.path.join(out, "picked"))
+    seeds = picked.select("ord", "url")
+    located = _written(G.resolve_locations(seeds, responses).drop("url", "error"), os.path.join(out, "located"))
+    points = G.geocode_sites(located, responses).select("ord", "latitude", "longitude")
+    enriched = (picked.select("host", "ord").join(located, "ord", "left").join(points, "ord", "left")
+                .join(K.classify_sites(seeds).select("ord", "site_type"), "ord", "left")
+                .join(X.profile_portals(seeds, responses).select("ord", "description"), "ord", "left"))
+    completed = _written(C.complete_sites(sites.join(record.select("package_id", "notes"), "package_id"), enriched),
+                         os.path.join(out, "sites"))
+    outbox = C.outbox(C.completion_patches(completed, record), "package_patch", run_id, C.SITE_FIELDS)
+    return {"sites": completed, "outbox": _written(outbox, os.path.join(out, "outbox")),
+            "without_seed": sites.join(firsts, "host", "left_anti").select("package_id", "name", "url")}
+
+
+def complete_site_records(spark: SparkSession, root: str) -> DataFrame:
+    """Portal records of the catalog with notes, sector, place and coordinates filled in."""
+    return complete_sites_run(spark, root, "complete", run_dir(spark, "complete_site_records"))["sites"]
+
+
+def build_portal_map(spark: SparkSession, root: str) -> DataFrame:
+    """One map point per location, with its portals and their datasets."""
+    seeds, responses = read_table(spark, root, "seed_urls"), read_table(spark, root, "responses")
+    located = _written(G.resolve_locations(seeds, responses), os.path.join(run_dir(spark, "build_portal_map"), "located"))
+    points = G.geocode_sites(located, responses).where(F.col("latitude").isNotNull())
+    hosts = (points.join(seeds.select("ord", D.portal_host("url").alias("host")), "ord")
+             .where(F.col("host") != "").select("host", "ord", "location", "latitude", "longitude"))
+    return G.portal_map(hosts, read_table(spark, root, "portal_snapshots"))
+
+
+def repair_repository_links(spark: SparkSession, root: str) -> DataFrame:
+    """The present address of every extension's repository, renames followed to their end."""
+    repos = D.discover_extension_repos(read_table(spark, root, "packages"))
+    names = RP.latest_names(read_table(spark, root, "responses"))
+    return RP.repair_links(repos, RP.present_names(names, run_dir(spark, "repair_repository_links")))
+
+
 def collection_health(spark: SparkSession, root: str) -> DataFrame:
     """Calls by outcome, entities asked and entities answered, per day and endpoint."""
     return R.collection_health(read_table(spark, root, "responses"))

@@ -219,6 +219,58 @@ def test_tables_of_an_empty_landing_stay_empty(spark, tmp_path):
     root = _landed(spark, tmp_path)
     for job in [upkeep.update_catalog, upkeep.sync_chosen_manifests, upkeep.backfill_portal_history, upkeep.draft_new_portals,
                 upkeep.collection_health, upkeep.portal_release_lag, upkeep.check_catalog_scan,
-                upkeep.extension_version_support, upkeep.weekly_growth]:
+                upkeep.extension_version_support, upkeep.weekly_growth, upkeep.complete_site_records,
+                upkeep.build_portal_map, upkeep.repair_repository_links]:
         assert job(spark, root).count() == 0
     assert os.path.isdir(root)
+
+
+def test_renamed_repositories_are_followed_to_their_end(spark, tmp_path):
+    # Made-up renames: a chain, a cycle behind a tail, a repository that only changed its case.
+    names = {"o/a": "o/b", "O/B": "o/c", "o/c": "O/D", "o/d": "O/D", "t/1": "x/1", "x/1": "x/2", "x/2": "X/3", "x/3": "X/1",
+             "o/last": "o/gone", "o/blank": " ", "o/number": 5}
+    answers = [{"key": k, "endpoint": "repo", "status": 200, "fetched_at": DAY + dt.timedelta(i), "body": json.dumps({"full_name": v})}
+               for i, (k, v) in enumerate(names.items())]
+    answers += [answers[0] | {"fetched_at": DAY - dt.timedelta(1), "body": '{"full_name": "o/old"}'}, answers[0] | {"status": 404, "fetched_at": None}]
+    links = ["o/a", "o/b", "o/d", "O/D", "t/1", "x/1", "X/2", "o/last", "o/gone", "o/blank", "o/number"]
+    root = _landed(spark, tmp_path, responses=answers,
+                   packages=[_package(i, n, url=f"https://github.com/{n}") for i, n in enumerate(links)])
+    got = {r.name: (r.present_url and r.present_url[19:], r.outcome) for r in upkeep.repair_repository_links(spark, root).collect()}
+    assert got == {"o/a": ("O/D", "moved"), "o/b": ("O/D", "moved"), "o/d": ("O/D", "respelled"), "O/D": ("O/D", "current"),
+                   "t/1": ("X/1", "moved"), "x/1": ("X/1", "respelled"), "X/2": ("X/1", "moved"), "o/last": ("o/gone", "moved"),
+                   "o/gone": (None, "unknown"), "o/blank": (None, "unknown"), "o/number": (None, "unknown")}
+
+
+def _located(key, place, lat):
+    answer = {"choices": [{"message": {"content": f"LOCATION: {place}\nREGION: Europe\nPLACE: {place}\nCOUNTRY: "}}]}
+    return [{"key": key, "endpoint": "location_model", "rank": 0, "attempt": 1, "status": 200, "body": json.dumps(answer), "fetched_at": DAY},
+            {"key": place, "endpoint": "geocode_nominatim", "rank": 0, "attempt": 1, "status": 200, "fetched_at": DAY,
+             "body": json.dumps([{"lat": str(lat), "lon": "0"}])}]
+
+
+@pytest.fixture
+def located_root(spark, tmp_path):
+    count = {"name": "n", "url": "HTTP://a.org/x", "num_datasets": 4, "tstamp": DAY, "landed_at": DAY}
+    return _landed(
+        spark, tmp_path,
+        seed_urls=[{"ord": 1, "url": "a.org"}, {"ord": 2, "url": "https://A.org/"}, {"ord": 3, "url": "b.org"}, {"ord": 4, "url": "c.org"}],
+        responses=[*_located("https://a.org", "Bern", 46.9), *_located("https://b.org", "Bern", 46.9), *_located("https://A.org", "Oslo", 59.9),
+                   _answer("https://a.org", "status_show", {"site_description": "From the portal"})],
+        portal_snapshots=[count, count | {"url": "https://a.org", "num_datasets": 9, "tstamp": DAY + dt.timedelta(1)},
+                          count | {"num_datasets": 0, "tstamp": DAY + dt.timedelta(2)}],
+        packages=[_package(1, "a", "site", url="http://A.ORG/data/", notes=" "), _package(2, "a2", "site", url="a.org", notes=" kept "),
+                  _package(3, "c", "site", url="c.org"), _package(4, "lost", "site", url="lost.org")])
+
+
+def test_each_host_is_on_the_map_once(spark, located_root):
+    assert [tuple(r) for r in upkeep.build_portal_map(spark, located_root).collect()] == [("Bern", 46.9, 0.0, 2, 9)]
+
+
+def test_portal_records_gain_what_they_lack(spark, located_root):
+    run = upkeep.complete_sites_run(spark, located_root, "r", run_dir(spark, "test_complete"))
+    got = {r.name: (r.ord, r.notes, r.location, r.place, r.country, r.latitude) for r in run["sites"].collect()}
+    assert got == {"a": (1, "From the portal", "Bern", "Bern", None, 46.9), "a2": (1, " kept ", "Bern", "Bern", None, 46.9),
+                   "c": (4, None, None, None, None, None)}
+    sent = {r.id: json.loads(r.payload) for r in run["outbox"].collect()}
+    assert sent["p1"]["notes"] == "From the portal" and "notes" not in sent["p2"] and "country" not in sent["p1"]
+    assert [r.name for r in run["without_seed"].collect()] == ["lost"]
