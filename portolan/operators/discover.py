@@ -8,7 +8,7 @@ package once, from its lowest scan position, with a partial-then-final
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from portolan.functions import vocab
@@ -35,13 +35,25 @@ def catalog_packages(packages: DataFrame, ptype: str | None = None,
             .select("package_id", "_p.*"))
 
 
-def scan_report(packages: DataFrame) -> DataFrame:
-    """Per type: distinct public packages seen against the count the pages reported."""
-    return (packages.where(F.col("private") == F.lit(False))
-            .groupBy("type")
-            .agg(F.countDistinct("package_id").alias("rows_seen"),
-                 F.max("page_count").alias("page_count"))
-            .withColumn("complete", F.col("rows_seen") >= F.col("page_count")))
+def observed_scan(packages: DataFrame, ptype: str) -> tuple[DataFrame, Observation]:
+    """Public packages of one type, each from its row of lowest ``ord``, and counts taken on the way.
+
+    ``scan_counts`` reads the counts after the first action on the rows, so
+    telling whether the scan is complete needs no scan of its own."""
+    seen = Observation()
+    fields = F.struct(*[c for c in packages.columns if c != "package_id"])
+    public = F.when(F.col("private") == F.lit(False), F.col("ord"))
+    every = (packages.where(F.col("type") == ptype).groupBy("package_id")
+             .agg(F.min_by(fields, public).alias("_p"), F.max(F.struct("ord", "page_count")).alias("_last"))
+             .observe(seen, F.count("package_id").alias("packages"), F.max("_last").alias("last")))
+    return every.where(F.col("_p").isNotNull()).select("package_id", "_p.*"), seen
+
+
+def scan_counts(seen: Observation) -> dict[str, int]:
+    """Packages seen, the total that the end of the scan reported, and how many are missing."""
+    counts = seen.get
+    reported = (counts["last"]["page_count"] if counts["last"] else None) or 0
+    return {"packages": counts["packages"], "reported": reported, "missing": max(reported - counts["packages"], 0)}
 
 
 def check_catalog_scan(packages: DataFrame) -> DataFrame:

@@ -488,9 +488,8 @@ def append_history(spark: SparkSession, root: str, cut: str = LOAD_CUT) -> DataF
     """A snapshot batch appended to a date-partitioned history without a key check."""
     snaps = _t(spark, root, "repo_snapshots")
     path = run_dir(spark, "append_history") + "/history"
-    H.landed_before(snaps, cut).write.mode("overwrite").partitionBy("tstamp").parquet(path)
-    out = H.append_history(spark, H.landed_from(snaps, cut), path)
-    return out.select(*[c for c in snaps.columns])
+    H.append_history(spark, H.landed_before(snaps, cut), path)
+    return H.append_history(spark, H.landed_from(snaps, cut), path)
 
 
 def append_repo_history(spark: SparkSession, root: str, cut: str = LOAD_CUT) -> DataFrame:

@@ -23,9 +23,10 @@ from portolan.operators import history as H
 from portolan.operators import language as L
 from portolan.operators import text as TX
 from portolan.functions.urls import site_key
-from portolan.session import path_exists, run_dir
+from portolan.session import run_dir
 from portolan.sources.stage import stamp_snapshot
 from portolan.sources.tables import read_table
+from portolan.sources.versions import VersionedTable
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -34,14 +35,20 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def refresh_extensions(spark: SparkSession, root: str, day: str, run_id: str, out: str,
-                       history_path: str | None = None) -> dict[str, DataFrame]:
+                       history_path: str | None = None, allow_incomplete: bool = False) -> dict[str, DataFrame]:
     """Discover repositories, collect metrics for ``day``, patch the catalog and
     append the dated snapshot to the keyed history.  Rerunning for the same
-    day adds nothing to the history and yields the same catalog version."""
-    packages = read_table(spark, root, "packages")
+    day adds nothing to the history and yields the same catalog version.
+
+    A catalog scan that lacks packages its pages reported stops the run before
+    anything is patched, unless ``allow_incomplete``; ``scan`` has its counts."""
     responses = read_table(spark, root, "responses")
+    scanned, counts = D.observed_scan(read_table(spark, root, "packages"), "extension")
+    packages = _materialize(scanned, os.path.join(out, "scan"))
+    scan = D.scan_counts(counts)
+    if scan["missing"] and not allow_incomplete:
+        raise RuntimeError(f"the catalog scan lacks {scan['missing']} of {scan['reported']} extensions; nothing was patched")
     repos = _materialize(D.discover_extension_repos(packages), os.path.join(out, "repo_urls"))
-    scan = D.scan_report(packages)
     snapshot = _materialize(X.collect_repo_metrics(D.repo_keys(repos), responses, day),
                             os.path.join(out, "snapshots", f"tstamp={day}"))
     metrics = snapshot.withColumn("landed_at", F.lit(None).cast("timestamp"))
@@ -53,7 +60,7 @@ def refresh_extensions(spark: SparkSession, root: str, day: str, run_id: str, ou
                                         C.EXTENSION_PATCH_FIELDS, ["tstamp"])
     patched.write.mode("overwrite").parquet(os.path.join(out, "catalog", "versions", run_id))
     history_path = history_path or os.path.join(out, "history")
-    if not path_exists(spark, history_path):
+    if VersionedTable(spark, history_path, snapshot.schema).current() is None:
         H.keyed_append(spark, read_table(spark, root, "repo_snapshots"), history_path)
     history, load = H.keyed_append(spark, snapshot, history_path)
     stamp = H.stamp_description(spark.createDataFrame([("repository-history",)], "resource_id string"),
@@ -69,7 +76,7 @@ def refresh_extensions(spark: SparkSession, root: str, day: str, run_id: str, ou
 def refresh_extensions_job(spark: SparkSession, root: str, day: str = "2025-12-28",
                            run_id: str = "weekly") -> DataFrame:
     out = run_dir(spark, "refresh_extensions")
-    return refresh_extensions(spark, root, day, run_id, out)["snapshot"]
+    return refresh_extensions(spark, root, day, run_id, out, allow_incomplete=True)["snapshot"]
 
 
 def refresh_sites(spark: SparkSession, root: str, day: str, run_id: str, out: str,

@@ -15,6 +15,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -28,10 +29,13 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table below ``root`` with the columns of ``schema``."""
+    """A table below ``root`` with the columns of ``schema``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark, self.root, self.schema = spark, root, schema
+    With ``by``, rows are stored in a folder per value of that column, so that
+    filters on it skip the other folders."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, by: str | None = None):
+        self.spark, self.root, self.schema, self.by = spark, root, schema, by
         self._paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._paths(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -55,17 +59,28 @@ class VersionedTable:
         version = version or self.current()
         if version is None or not version.parts:
             return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*version.parts)
+        rows = self._load(version.parts)
         seen = rows.count()
         if seen != version.n_rows:
             raise RuntimeError(f"version {version.number} is incomplete ({seen} of {version.n_rows} rows)")
         return rows
 
+    def _load(self, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if self.by:
+            reader = reader.option("basePath", os.path.join(self.root, "parts"))
+        return reader.parquet(*parts).select(*[f"`{c}`" for c in self.schema.names])
+
     def write_part(self, rows: DataFrame) -> tuple[str, int]:
         """Write ``rows`` to a folder that no version names yet; the folder and the rows found in it."""
-        path = os.path.join(self.root, "parts", uuid.uuid4().hex)
-        rows.select(*[f"`{c}`" for c in self.schema.names]).write.parquet(path)
-        return path, self.spark.read.schema(self.schema).parquet(path).count()
+        path = os.path.join(self.root, "parts", f"part={uuid.uuid4().hex}")
+        rows = rows.select(*[f"`{c}`" for c in self.schema.names])
+        if self.by:
+            # As many files per folder as its rows need, however many tasks hold them.
+            rows.hint("rebalance", F.col(self.by)).write.partitionBy(self.by).parquet(path)
+        else:
+            rows.write.parquet(path)
+        return path, self._load([path]).count()
 
     def commit(self, parts: list[str], n_rows: int, note: str = "", after: Version | None = None) -> Version:
         """Make ``parts`` the version after ``after``; refused if another writer was faster."""

@@ -5,6 +5,10 @@ keeps only rows whose trimmed URL has no output row yet (failed rows count
 as done), one row per URL at its lowest ``ord``, and every blank-URL row
 once.  The batch then gets its sector and API profile and is written to its
 own ``batch_id=N`` folder, so a replayed batch rewrites the same rows.
+
+Profiles come from a table of each portal's decisive answers, which a stream of
+its own keeps current as answers land.  A batch of seeds reads the buckets of
+its portals there, never the landed answers.
 """
 
 from __future__ import annotations
@@ -15,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.functions.urls import is_blank, trim_ws
+from portolan.functions.urls import is_blank, site_key, trim_ws
 from portolan.operators import classify as K
 from portolan.operators import collect as X
 from portolan.session import path_exists
+from portolan.sources.state import KeyedState
+from portolan.sources.tables import SCHEMAS
 
 OUTPUT_COLUMNS = ["ord", "url", "site_type", "type_confidence", "ckan_version", "num_datasets"]
 
@@ -34,17 +40,34 @@ def new_rows(batch: DataFrame, done: DataFrame) -> DataFrame:
     return firsts.unionByName(blank)
 
 
-def enrich_rows(rows: DataFrame, responses: DataFrame) -> DataFrame:
+def portal_answers(spark: SparkSession, out: str) -> KeyedState:
+    """The decisive answer of every portal and profile endpoint."""
+    return KeyedState(spark, out, X.profile_answers(spark.createDataFrame([], SCHEMAS["responses"])).schema)
+
+
+def stream_portal_answers(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Take every answer file under ``source`` not yet seen into the table at ``out``."""
+    answers = portal_answers(spark, out)
+    q = (spark.readStream.schema(SCHEMAS["responses"]).option("maxFilesPerTrigger", files_per_batch)
+         .parquet(source)
+         .writeStream.foreachBatch(lambda batch, _: answers.merge(X.profile_answers(batch)))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def enrich_rows(rows: DataFrame, answers: KeyedState) -> DataFrame:
     sector = K.classify(rows).select("ord", "site_type", "type_confidence")
-    profile = X.profile_portals(rows, responses).select("ord", "ckan_version", "num_datasets")
+    latest = answers.of(rows.select(site_key("url").alias("key")))
+    profile = X.profiles(rows, latest).select("ord", "ckan_version", "num_datasets")
     return rows.join(sector, "ord", "left").join(profile, "ord", "left").select(*OUTPUT_COLUMNS)
 
 
 def stream_site_enrichment(spark: SparkSession, source: str, schema: T.StructType,
-                           responses: DataFrame, out: str, checkpoint: str,
+                           answers: str, out: str, checkpoint: str,
                            files_per_batch: int = 1) -> None:
-    """Enrich every seed file under ``source`` not yet seen; returns when all
-    files present have been read.  A restart resumes after the last batch."""
+    """Enrich every seed file under ``source`` not yet seen, with the portal answers
+    kept at ``answers``; returns when all files present have been read.  A restart
+    resumes after the last batch."""
     empty = spark.createDataFrame([], T.StructType([T.StructField("url", T.StringType())]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +76,7 @@ def stream_site_enrichment(spark: SparkSession, source: str, schema: T.StructTyp
         else:
             done = empty
         todo = new_rows(batch.select("ord", "url"), done)
-        enrich_rows(todo, responses).write.mode("overwrite").parquet(
+        enrich_rows(todo, portal_answers(spark, answers)).write.mode("overwrite").parquet(
             os.path.join(out, f"batch_id={batch_id}"))
 
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -1,7 +1,7 @@
 """Incremental history loads with Structured Streaming.
 
 Newly landed snapshot files are read as a file stream with a checkpoint, and
-each micro-batch is folded into a table by ``foreachBatch``.  Every batch
+each micro-batch is folded into a table by ``foreachBatch``.  A history batch
 writes only its own output folder (``batch_id=N``) in overwrite mode and
 reads only the output of earlier batches, so a batch replayed after a crash
 rewrites the same folder with the same rows: the sink is idempotent and the
@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from portolan.operators import history as H
 from portolan.operators import reports as R
 from portolan.session import path_exists
+from portolan.sources.state import NEWEST, KeyedState
+from portolan.sources.tables import SCHEMAS
 
 
 def _earlier_output(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
@@ -30,10 +32,6 @@ def _earlier_output(spark: SparkSession, out: str, batch_id: int, schema: T.Stru
     return spark.read.schema(stored).parquet(out).where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
 
-def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-
-
 def fold_repo_batch(batch: DataFrame, history: DataFrame) -> DataFrame:
     """Rows of a batch to add: keys absent from the history, and of each such key
     only the rows carrying its earliest landing time."""
@@ -57,7 +55,7 @@ def stream_repo_history(spark: SparkSession, source: str, schema: T.StructType,
     def fold(batch: DataFrame, batch_id: int) -> None:
         typed = H.type_repo_history(batch, keep_landed=True)
         history = H.history_for_batch(_earlier_output(spark, out, batch_id, hist_schema), typed)
-        (fold_repo_batch(batch, history).repartition("tstamp", F.pmod(F.xxhash64("repository_name"), F.lit(8))).write.mode("overwrite")
+        (fold_repo_batch(batch, history).hint("rebalance", F.col("tstamp")).write.mode("overwrite")
          .partitionBy("tstamp").parquet(os.path.join(out, f"batch_id={batch_id}")))
 
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -72,55 +70,31 @@ def read_repo_history(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).select(*cols)
 
 
+def _portal_rows(snapshots: DataFrame) -> DataFrame:
+    newest = F.struct("tstamp", "landed_at", *R.PORTAL_COLUMNS[1:])
+    return snapshots.select(R.portal_url("url").alias("portal_url"), newest.alias(NEWEST))
+
+
+def portal_state(spark: SparkSession, out: str) -> KeyedState:
+    return KeyedState(spark, out, _portal_rows(spark.createDataFrame([], SCHEMAS["portal_snapshots"])).schema)
+
+
 def stream_portal_state(spark: SparkSession, source: str, schema: T.StructType, out: str,
                         checkpoint: str, files_per_batch: int = 1) -> None:
     """Keep the latest state of every portal at ``out`` current as snapshot files
-    land.  Each batch writes a new version of the state table: the previous
-    version merged with the batch, keeping per portal the row of greatest
-    (tstamp, landed_at), so a late file never replaces a newer state."""
-    cols = ["portal_url", "tstamp", "landed_at"] + R.PORTAL_COLUMNS[1:]
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_state(spark, out, batch_id, schema)
-        incoming = batch.withColumn("portal_url", R.portal_url("url")).select(*cols)
-        merged = R.latest_per(prev.unionByName(incoming), ["portal_url"], ["tstamp", "landed_at"],
-                              ["tstamp", "landed_at"] + R.PORTAL_COLUMNS[1:])
-        _write_batch(merged, out, batch_id)
-
+    land.  A batch rewrites only the buckets of its portals, keeping per portal
+    the row of greatest (tstamp, landed_at), so a late file never replaces a
+    newer state."""
+    state = portal_state(spark, out)
     q = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
          .parquet(source)
-         .writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .writeStream.foreachBatch(lambda batch, _: state.merge(_portal_rows(batch)))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _batch_ids(spark: SparkSession, out: str) -> list[int]:
-    """Batch numbers with a committed output folder, from a directory listing."""
-    if not path_exists(spark, out):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(out)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id=") and path_exists(
-                spark, os.path.join(out, name, "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _previous_state(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    cols = ["portal_url", "tstamp", "landed_at"] + R.PORTAL_COLUMNS[1:]
-    earlier = [i for i in _batch_ids(spark, out) if i < batch_id]
-    if not earlier:
-        return (spark.createDataFrame([], schema).withColumn("portal_url", R.portal_url("url"))
-                .select(*cols))
-    return spark.read.parquet(os.path.join(out, f"batch_id={max(earlier)}")).select(*cols)
-
-
 def read_portal_state(spark: SparkSession, out: str) -> DataFrame:
-    """The current state: the newest version written."""
-    last = max(_batch_ids(spark, out))
-    state = spark.read.parquet(os.path.join(out, f"batch_id={last}"))
-    return state.select("portal_url", *R.PORTAL_COLUMNS, R.reachable().alias("reachable"))
+    """The current state of every portal."""
+    return (portal_state(spark, out).read()
+            .select("portal_url", *[F.col(f"{NEWEST}.{c}").alias(c) for c in R.PORTAL_COLUMNS])
+            .withColumn("reachable", R.reachable()))
