@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import base64
+import glob
 import hashlib
 import os
 import random
@@ -112,6 +113,16 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(2, a + " more"), (None, b), (3, c), (4, None), (5, " ")]))
 
 
+def test_choosing_among_copies_stores_no_second_copy_of_the_texts(spark):
+    runs = os.path.dirname(os.path.dirname(run_dir(spark, "corpus")))
+    tables = lambda: {os.path.join(at, x) for at in glob.glob(f"{runs}/*") for x in os.listdir(at)}
+    before = tables()
+    kept = corpus_pipeline.keep_one_of_each_group(spark, _docs(spark, _texts(9)), "")
+    assert kept.count() > 0
+    stored = [spark.read.parquet(t).columns for t in tables() - before]
+    assert stored and not [c for c in stored if "text" in c]
+
+
 def test_large_regions_are_split_without_losing_links(spark):
     rng, base = random.Random(1), [f"w{i}" for i in range(60)]
     sets = {i: {*rng.sample(base, 52), f"own{i}"} for i in range(40)}
