@@ -52,6 +52,15 @@ def _model(tokenizer: bytes) -> Tokenizer:
     return model
 
 
+def _release() -> None:
+    """Give memory that Arrow, numpy and the tokenizer have freed back to the system.
+
+    A worker process lives on from task to task and from job to job; it would keep what its largest batch took.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _word_ids(model: Tokenizer, words: pa.Array) -> pa.Array:
     """Token ids of each word, a bounded number of words at a time."""
     parts = [pa.array([x.ids for x in model.encode_batch_fast(words[i:i + 10_000].to_pylist(), add_special_tokens=False)], _IDS)
@@ -61,11 +70,14 @@ def _word_ids(model: Tokenizer, words: pa.Array) -> pa.Array:
 
 def _count_words(batches):
     """(word, n) of a task's texts, in pieces of a bounded number of words."""
+    _release()
     counts = Counter()
     for batch in batches:
         for part in slices(batch.column("text")):
             found = _split(part).flatten().value_counts()
             counts.update(dict(zip(found.field(0).to_pylist(), found.field(1).to_pylist(), strict=True)))
+            del found
+            _release()
             if len(counts) > 150_000:
                 yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
                 counts.clear()
@@ -115,25 +127,34 @@ def encode(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col:
                                           table["ids"].cast(_IDS).combine_chunks()))
 
     def token_ids(batches):
+        _release()
         model = _model(tokenizer)
         pieces = _pieces(model) if decoded else None
         held, ids = known.value
+
+        def encoded(part: pa.Array) -> pa.Array:
+            nonlocal held, ids
+            words = _split(part)
+            coded = words.flatten().dictionary_encode()
+            if len(held) > 2 * frequent:
+                held, ids = known.value
+            row = pc.index_in(coded.dictionary, held)
+            new = coded.dictionary.filter(row.is_null())
+            row = pc.replace_with_mask(row, row.is_null(), pa.array(np.arange(len(held), len(held) + len(new)), pa.int32()))
+            held, ids = pa.concat_arrays([held, new]), pa.concat_arrays([ids, _word_ids(model, new)])
+            by_word = ids.take(row.take(coded.indices))
+            ends = by_word.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
+            return pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), by_word.flatten())
+
         for batch in batches:
             at = 0
-            for part in slices(batch.column(place)):
-                words = _split(part)
-                coded = words.flatten().dictionary_encode()
-                if len(held) > 2 * frequent:
-                    held, ids = known.value
-                new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, held)))
-                held, ids = pa.concat_arrays([held, new]), pa.concat_arrays([ids, _word_ids(model, new)])
-                by_word = ids.take(pc.index_in(coded.dictionary, held).take(coded.indices))
-                ends = by_word.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
-                found = pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), by_word.flatten())
+            for part in slices(batch.column(place), 1 << 20):
+                found = encoded(part)
                 columns = [*batch.slice(at, len(part)).columns, found] + ([_joined(found, pieces)] if decoded else [])
                 yield pa.RecordBatch.from_arrays(columns, names)
                 at += len(part)
-            pa.default_memory_pool().release_unused()
+                del found, columns
+                _release()
 
     added = {"ids": T.ArrayType(T.IntegerType())} | ({"decoded": T.StringType()} if decoded else {})
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added])

@@ -19,7 +19,6 @@ _CODES[65:91] = _CODES[97:123]  # A-Z hash like a-z
 _CASED = _MIX.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 class Words(NamedTuple):
@@ -38,13 +37,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers; made anew each time, as a worker process would keep them for its whole life."""
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps, out=steps)
 
 
 def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[pa.Array]:
@@ -83,11 +80,10 @@ def words(texts: pa.Array, word_bytes: np.ndarray, cased: bool = False, last: in
     starts[at] = inside[1:-1][at]
     ends[at - 1] = inside[1:-1][at - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _power(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_CASED if cased else _CODES)[data] * up[:len(data)], out=sums[1:])
+    np.cumsum((_CASED if cased else _CODES)[data] * _powers(_BASE, len(data)), out=sums[1:])
     begin = np.maximum(start, end - last) if last else start
-    value = mix((sums[end] - sums[begin]) * down[begin] + (end - begin).astype(np.uint64))
+    value = mix((sums[end] - sums[begin]) * _powers(_INVERSE, len(data))[begin] + (end - begin).astype(np.uint64))
     row = np.searchsorted(cuts, start, "right") - 1
     return Words(value, row, start - cuts[row], end - cuts[row])
 

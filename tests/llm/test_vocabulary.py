@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 import unicodedata
 from collections import Counter
 from fractions import Fraction
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from portolan.llm import bpe, pieces, spelling, whitening
+from portolan.llm import words as text_words
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,16 @@ def test_every_letter_before_a_dot_or_comma_encodes_as_in_whole_texts():
     assert [t for t, a, b in zip(texts, got, want, strict=True) if a != b] == []
 
 
+def test_splitting_a_long_text_keeps_no_memory():
+    texts = pa.array(["some words " * 400_000], pa.large_string())
+    tracemalloc.start()
+    try:
+        n = len(text_words.words(texts, text_words.NOT_SPACE).hash)
+        assert (n, tracemalloc.get_traced_memory()[0] < 1 << 20) == (800_000, True)
+    finally:
+        tracemalloc.stop()
+
+
 # ------------------------------------------------------------------ spelling variants
 
 def one_edit(a: str, b: str) -> bool:
